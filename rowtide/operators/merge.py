@@ -64,13 +64,15 @@ def merge_newer_wins(
         )
         winning = batch.join(F.broadcast(losers), key, "left_anti")
         return kept.select(*columns).unionByName(winning.select(*columns))
-    # Large batch: one shuffle of both sides on the key, then keep the better row per key. Each
-    # key has at most one row per side, so no group can be hot.
-    tagged = target.select(*columns, F.lit(0).alias("_side")).unionByName(
-        batch.select(*columns, F.lit(1).alias("_side"))
+    # Large batch: a full outer join shuffles both sides once on the key. Each key has at most
+    # one row per side, so no key can be hot.
+    t = target.select(key, F.struct(*columns).alias("_t"))
+    b = batch.select(key, F.struct(*columns).alias("_b"))
+    batch_row_wins = F.col("_b").isNotNull() & (
+        F.col("_t").isNull() | (F.col(f"_b.{watermark}") >= F.col(f"_t.{watermark}"))
     )
-    best = F.max_by(F.struct(*columns), F.struct(F.col(watermark), F.col("_side"))).alias("_row")
-    return tagged.groupBy(key).agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+    picked = t.join(b, key, "full_outer").select(F.when(batch_row_wins, F.col("_b")).otherwise(F.col("_t")).alias("_r"))
+    return picked.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 def merge_summary(target: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:

@@ -46,8 +46,8 @@ def contact_flag(split_id: Column, contact_splits: Iterable[int] = DEFAULT_CONTA
 
 
 def _contacts_up_to(rn: Column, n_splits: int, contact_splits: Iterable[int]) -> Column:
-    """Number of contact ranks among 1..rn, in closed form."""
-    groups = sorted(set(contact_splits))
+    """Number of contact ranks among 1..rn, in closed form (groups outside 1..n never occur)."""
+    groups = sorted({g for g in contact_splits if 1 <= g <= n_splits})
     full_cycles = F.floor((rn - 1) / n_splits).cast("long")
     in_cycle = ((rn - 1) % n_splits) + 1
     partial = F.lit(0).cast("long")
