@@ -51,14 +51,20 @@ def batch_upper_bound(
 ) -> tuple[Cursor, int]:
     """The cursor the next batch ends at and the batch's row count, from the two cursor columns.
 
-    Returns ``(cursor, 0)`` when no row qualifies.
+    Returns ``(cursor, 0)`` when no row qualifies. A batch that would hold a null watermark or a
+    null key cannot be cut at a cursor, so it raises ``ConstraintError``.
     """
+    from rowtide.operators.quality import ConstraintError
+
     keys = select_after(df.select(watermark, key), cursor, watermark, key)
     top = keys.orderBy(*cursor_order(watermark, key)).limit(batch_size)
     row = top.agg(
         F.max(F.struct(F.col(watermark).alias("w"), F.col(key).alias("k"))).alias("_m"),
         F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col(watermark).isNull() | F.col(key).isNull()).alias("_nulls"),
     ).first()
+    if row["_nulls"]:
+        raise ConstraintError(f"the next batch holds {row['_nulls']} rows with a null {watermark} or {key}")
     if row["_n"] == 0:
         return cursor, 0
     return Cursor(row["_m"]["w"], row["_m"]["k"]), int(row["_n"])
@@ -100,7 +106,3 @@ def extract_positions(
     else:
         batch = batch_between(df, cursor, upper, watermark, key)
     return with_batch_positions(batch.select(*columns), watermark, key, batch_size)
-
-
-def order_columns(watermark: str, key: str) -> list[Column]:
-    return cursor_order(watermark, key)

@@ -100,15 +100,22 @@ def enforce_gate(df: DataFrame, key: str, watermark: str, sample_size: int = 10)
     return report
 
 
-def constraint_report(batch: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+def constraint_report(
+    batch: DataFrame, columns: Sequence[str], key: str, watermark: str | None = None
+) -> DataFrame:
     """One row checking a batch against NOT NULL on every column and a unique key.
 
     ``repeated_key_rows`` is the number of rows with a non-null key minus the distinct keys, so
-    an exact repeated row counts as a repeated key.
+    an exact repeated row counts as a repeated key. With ``watermark``, the same pass also
+    returns the batch's greatest (watermark, key) pair as ``last_watermark`` and ``last_key``.
     """
+    extra = []
+    if watermark is not None:
+        extra.append(F.max(F.struct(F.col(watermark).alias("w"), F.col(key).alias("k"))).alias("_m"))
     per_key = batch.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in columns if c != key],
+        *extra,
     )
     aggs = [F.sum("_n").alias("rows")]
     for c in columns:
@@ -118,18 +125,21 @@ def constraint_report(batch: DataFrame, columns: Sequence[str], key: str) -> Dat
             aggs.append(F.sum(f"_null_{c}").alias(f"null_{c}"))
     aggs.append(F.count(F.col(key)).alias("distinct_keys"))
     aggs.append(F.sum(F.when(F.col(key).isNotNull(), F.col("_n") - 1).otherwise(0)).alias("repeated_key_rows"))
+    if watermark is not None:
+        aggs.append(F.max("_m").alias("_m"))
     summary = per_key.agg(*aggs)
     names = ["rows", *[f"null_{c}" for c in columns], "distinct_keys", "repeated_key_rows"]
-    typed = summary.select(*[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+    cursor_cols = [F.col("_m.w").alias("last_watermark"), F.col("_m.k").alias("last_key")] if watermark else []
+    typed = summary.select(*[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names], *cursor_cols)
     ok = F.lit(True)
     for n in names[1:-2] + ["repeated_key_rows"]:
         ok = ok & (F.col(n) == 0)
     return typed.withColumn("ok", ok)
 
 
-def enforce_constraints(batch: DataFrame, columns: Sequence[str], key: str) -> dict:
+def enforce_constraints(batch: DataFrame, columns: Sequence[str], key: str, watermark: str | None = None) -> dict:
     """Raise ``ConstraintError`` if the batch has a null value or a repeated key."""
-    report = constraint_report(batch, columns, key).first().asDict()
+    report = constraint_report(batch, columns, key, watermark).first().asDict()
     if not report["ok"]:
         problems = {k: v for k, v in report.items() if k.startswith("null_") and v}
         if report["repeated_key_rows"]:

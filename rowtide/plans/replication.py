@@ -87,11 +87,11 @@ class Replicator:
     def merge_staged(self, staged: DataFrame) -> StepResult:
         """Validate a staged batch, merge it into the target and derive the new cursor from it."""
         spec = self.spec
-        report = enforce_constraints(staged, spec.columns, spec.key)
+        report = enforce_constraints(staged, spec.columns, spec.key, spec.watermark)
         rows = int(report["rows"])
         if rows == 0:
             return StepResult(Cursor(), 0, None)
-        new_cursor = max_cursor(staged, spec.watermark, spec.key)
+        new_cursor = Cursor(report["last_watermark"], report["last_key"])
         merged = merge_batch_wins(self.target.read(), staged, spec.key, batch_rows=rows)
         version = self.target.commit(merged)
         return StepResult(new_cursor, rows, version)

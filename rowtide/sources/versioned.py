@@ -9,7 +9,8 @@ that readers can see: they keep reading the previous version. Nothing is ever de
 The first version may adopt an existing Parquet dataset in place, so a table that already exists
 elsewhere can be taken over without copying it.
 
-One writer at a time is assumed, as for any single-cursor replication job.
+One writer at a time is assumed, as for any single-cursor replication job; a table object
+remembers the version it last read or published, so repeated reads cost no log scan.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ class VersionedTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
+        self._known: Version | None = None
 
     @property
     def log_path(self) -> str:
@@ -67,6 +69,8 @@ class VersionedTable:
         return [Version(r["version"], r["path"], r["tag"]) for r in rows]
 
     def current(self) -> Version | None:
+        if self._known is not None:
+            return self._known
         log = self._log()
         if log is None:
             return None
@@ -74,7 +78,8 @@ class VersionedTable:
         if not rows:
             return None
         r = rows[0]
-        return Version(r["version"], r["path"], r["tag"])
+        self._known = Version(r["version"], r["path"], r["tag"])
+        return self._known
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -106,7 +111,8 @@ class VersionedTable:
         if self.exists():
             raise FileExistsError(f"a table already exists at {self.location}")
         self._append_log(0, path, tag)
-        return Version(0, path, tag)
+        self._known = Version(0, path, tag)
+        return self._known
 
     def create_if_absent(self, schema: T.StructType) -> bool:
         """Commit an empty first version with ``schema`` unless a table exists; True if created."""
@@ -126,7 +132,8 @@ class VersionedTable:
         current = self.current()
         version = 0 if current is None else current.version + 1
         self._append_log(version, path, tag)
-        return Version(version, path, tag)
+        self._known = Version(version, path, tag)
+        return self._known
 
     def commit(self, df: DataFrame, tag: str | None = None) -> Version:
         """Write ``df`` as the next version and publish it once every file is written."""
