@@ -19,17 +19,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.cursor import Cursor, after, between, cursor_order, select_after
+from rowtide.functions.cursor import Cursor, after, between, cursor_order, select_after, typed_literal
 from rowtide.operators.ranking import row_number_in_order
 
 
+def _order_key(watermark: str, key: str) -> Column:
+    """The cursor order as one comparable struct, nulls last in both parts."""
+    return F.struct(
+        F.col(watermark).isNull().alias("wn"),
+        F.col(watermark).alias("w"),
+        F.col(key).isNull().alias("kn"),
+        F.col(key).alias("k"),
+    )
+
+
 def next_batch(df: DataFrame, cursor: Cursor, batch_size: int, watermark: str, key: str) -> DataFrame:
-    """The ``batch_size`` first rows after ``cursor`` in (watermark, key) order, as one plan.
+    """The ``batch_size`` first rows after ``cursor`` in (watermark, key) order, nulls last.
 
-    Planned as a top-k (``TakeOrderedAndProject``); suited to inspecting a batch. The replication
-    step uses ``batch_upper_bound`` + ``batch_between`` instead.
+    Works when keys repeat or are null, as in a raw change feed. A pair repeated at the cut
+    means its rows are copies of one another, so any of them may be taken. Planned in two
+    phases: a top-k over the two cursor columns finds the last pair of the batch and how many
+    of its rows the batch takes; then the full rows before that pair are selected with a filter,
+    plus that many rows of the pair itself. Only 16-byte pairs pass through a single task.
     """
-    return select_after(df, cursor, watermark, key).orderBy(*cursor_order(watermark, key)).limit(batch_size)
+    qualifying = select_after(df, cursor, watermark, key)
+    top = qualifying.select(watermark, key).orderBy(*cursor_order(watermark, key)).limit(batch_size)
+    order = _order_key(watermark, key)
+    last = top.agg(F.max(order).alias("_b"), F.count(F.lit(1)).alias("_n")).first()
+    if last["_n"] == 0:
+        return qualifying.where(F.lit(False))
+    b = last["_b"]
+    bound = F.struct(
+        F.lit(b["wn"]).alias("wn"),
+        typed_literal(b["w"], df.schema[watermark].dataType).alias("w"),
+        F.lit(b["kn"]).alias("kn"),
+        typed_literal(b["k"], df.schema[key].dataType).alias("k"),
+    )
+    taken_at_cut = top.where(order.eqNullSafe(bound)).count()
+    before = qualifying.where(order < bound)
+    at_cut = qualifying.where(order.eqNullSafe(bound)).limit(taken_at_cut)
+    return before.unionByName(at_cut)
 
 
 def max_cursor_row(df: DataFrame, watermark: str, key: str) -> DataFrame:

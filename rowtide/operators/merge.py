@@ -78,21 +78,20 @@ def merge_newer_wins(
 def merge_summary(target: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:
     """One row describing a batch-wins merge: batch rows, updates, inserts, kept and result rows.
 
-    ``updated`` counts batch keys already in the target whether or not a value changes.
+    ``updated`` counts batch keys already in the target whether or not a value changes. Two
+    one-row aggregates come back to the driver and are combined there.
     """
     batch_keys = _maybe_broadcast(batch.select(key).withColumn("_in_batch", F.lit(True)), batch_rows)
     per_target = target.select(key).join(batch_keys, key, "left")
     t = per_target.agg(
         F.count_if(F.col("_in_batch").isNull()).alias("kept"),
         F.count_if(F.col("_in_batch").isNotNull()).alias("updated"),
-    )
-    batch_n = batch.agg(F.count(F.lit(1))).scalar()
-    return t.select(
-        batch_n.alias("batch_rows"),
-        F.col("updated"),
-        (batch_n - F.col("updated")).alias("inserted"),
-        F.col("kept"),
-        (F.col("kept") + batch_n).alias("result_rows"),
+    ).first()
+    batch_n = batch_rows if batch_rows is not None else batch.count()
+    kept, updated = int(t["kept"]), int(t["updated"])
+    return target.sparkSession.createDataFrame(
+        [(int(batch_n), updated, int(batch_n) - updated, kept, kept + int(batch_n))],
+        "batch_rows bigint, updated bigint, inserted bigint, kept bigint, result_rows bigint",
     )
 
 

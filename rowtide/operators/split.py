@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.ranking import global_row_number
+from rowtide.operators.ranking import global_row_number, number_rows
 
 DEFAULT_SPLITS = 6
 DEFAULT_CONTACT_SPLITS = (1, 4, 6)
@@ -69,10 +69,9 @@ def client_split(
     ``position`` numbers contacts first, then by score descending (nulls first), then id.
     """
     contact_splits = tuple(contact_splits)
-    ranked = rank_clients(clients, score, client)
-    total = ranked.agg(F.count(F.lit(1))).scalar()
+    ranked, total = number_rows(clients, score_order(score, client), "rn")
     rn = F.col("rn")
-    all_contacts = _contacts_up_to(total, n_splits, contact_splits)
+    all_contacts = _contacts_up_to(F.lit(total).cast("long"), n_splits, contact_splits)
     before = _contacts_up_to(rn, n_splits, contact_splits)
     split_id = round_robin(rn, n_splits)
     is_contact = contact_flag(split_id, contact_splits)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.schema import EVENT_KEY, EVENT_SCHEMA, EVENT_WATERMARK, Schema, column_names, struct_type
 from rowtide.operators.merge import merge_batch_wins, merge_newer_wins
 from rowtide.operators.quality import enforce_gate, quarantine, valid_rows
+from rowtide.sources.storage import materialize
 from rowtide.sources.versioned import VersionedTable
 
 
@@ -96,12 +97,15 @@ class ChangeStreamSync:
         if not self._quarantine_done(batch_id):
             bad = quarantine(rows, spec.reason_order).withColumn("batch_id", F.lit(batch_id).cast("long"))
             bad.write.mode("append").parquet(self.quarantine_location)
-        candidates = collapse_changes(valid_rows(rows, spec.columns), spec)
+        # The collapsed micro-batch is checkpointed once, so its exact size is known and it can be
+        # broadcast into the merge when small: the target is then never shuffled.
+        candidates = materialize(collapse_changes(valid_rows(rows, spec.columns), spec))
+        n = candidates.count()
         current = self.target.read()
         if spec.newer_wins:
-            merged = merge_newer_wins(current, candidates, spec.key, spec.watermark)
+            merged = merge_newer_wins(current, candidates, spec.key, spec.watermark, batch_rows=n)
         else:
-            merged = merge_batch_wins(current, candidates, spec.key)
+            merged = merge_batch_wins(current, candidates, spec.key, batch_rows=n)
         path = self.target.write_files(merged)
         enforce_gate(self.spark.read.schema(struct_type(spec.schema)).parquet(path), spec.key, spec.watermark)
         self.target.publish(path, tag)

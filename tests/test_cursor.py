@@ -103,3 +103,27 @@ def test_identifiers():
             qualified_identifier(bad)
     with pytest.raises(ValueError):
         identifier("1abc")
+
+
+def test_next_batch_cuts_inside_repeated_copies_and_keeps_null_keys_last(spark):
+    # A change-feed shape: copies of one version, a null key after the cursor, a null watermark.
+    rows = [
+        (1, t(9, 0), "a", t(9, 0)),
+        (2, t(9, 0), "b", t(9, 1)),
+        (2, t(9, 0), "b", t(9, 1)),
+        (2, t(9, 0), "b", t(9, 1)),
+        (None, t(9, 0), "nk", t(9, 1)),
+        (3, t(9, 0), "c", t(9, 2)),
+        (4, t(9, 0), "nw", None),
+    ]
+    df = spark.createDataFrame(rows, "event_id bigint, event_ts timestamp_ntz, payload string, updated_ts timestamp_ntz")
+    got = sorted((r[KEY] or -1, r["payload"]) for r in next_batch(df, Cursor(t(9, 0), 1), 3, WM, KEY).collect())
+    assert got == [(2, "b"), (2, "b"), (2, "b")]
+    got = sorted((r[KEY] or -1, r["payload"]) for r in next_batch(df, Cursor(t(9, 0), 1), 2, WM, KEY).collect())
+    assert got == [(2, "b"), (2, "b")]
+    got = sorted((r[KEY] or -1, r["payload"]) for r in next_batch(df, Cursor(t(9, 0), 1), 4, WM, KEY).collect())
+    assert got == [(-1, "nk"), (2, "b"), (2, "b"), (2, "b")]
+    got = sorted((r[KEY] or -1, r["payload"]) for r in next_batch(df, Cursor(), 10, WM, KEY).collect())
+    assert len(got) == 7
+    got = sorted((r[KEY] or -1, r["payload"]) for r in next_batch(df, Cursor(), 6, WM, KEY).collect())
+    assert (4, "nw") not in got and len(got) == 6
