@@ -7,17 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.cursor import Cursor, after, cursor_order, typed_literal
+from rowtide.functions.cursor import Cursor, after, typed_literal
 from rowtide.functions.schema import EVENT_SCHEMA, column_names, conform, schema_report
 from rowtide.jobs.common import BATCH_SIZE, KEY, WM, changes, cursor_rows, saved_cursor, source
 from rowtide.operators.extract import (
     batch_row_count as count_next_batch,
-    batch_upper_bound,
     extract_positions,
     max_cursor_row,
     next_batch,
 )
-from rowtide.operators.ranking import global_row_number
+from rowtide.operators import drain
 from rowtide.sources.cursor_store import cursor_history as history_with_moves
 from rowtide.sources.cursor_store import latest_cursors
 from rowtide.sources.tables import read_table
@@ -135,15 +134,7 @@ def drain_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     cursor = saved_cursor(spark, tables_dir)
     pred = after(src, cursor, WM, KEY)
     backlog = src if pred is None else src.where(pred)
-    numbered = global_row_number(backlog, cursor_order(WM, KEY), "rn")
-    batch_no = (F.floor((F.col("rn") - 1) / BATCH_SIZE) + 1).cast("long").alias("batch_no")
-    plan = numbered.groupBy(batch_no).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.max(F.struct(F.col(WM).alias("w"), F.col(KEY).alias("k"))).alias("_m"),
-    )
-    return plan.select(
-        "batch_no", "row_count", F.col("_m.w").alias("last_watermark"), F.col("_m.k").alias("last_key")
-    )
+    return drain.drain_plan(backlog, BATCH_SIZE, WM, KEY)
 
 
 DRAIN_CURSORS_SQL = """
@@ -226,27 +217,10 @@ FROM src_events GROUP BY updated_ts HAVING count(*) > 1
 def watermark_only_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows a drain with a watermark-only cursor never loads.
 
-    The drain is simulated batch by batch, as it would run: each batch is the first 10,000 rows
-    strictly after the saved watermark, and the rows tied with the batch's last watermark but cut
-    off after its last key are lost. Each batch costs one top-k over the two cursor columns.
+    Each batch of such a drain is the first 10,000 rows strictly after the saved watermark; the
+    rows tied with a batch's last watermark but cut off after its last key are lost.
     """
-    src = source(spark, tables_dir).select(KEY, WM)
-    cuts: list[tuple] = []
-    cursor = Cursor()
-    while True:
-        upper, n = batch_upper_bound(src, cursor, BATCH_SIZE, WM, KEY)
-        if n == 0:
-            break
-        cuts.append((upper.watermark, upper.key))
-        cursor = Cursor(upper.watermark, None)
-    if not cuts:
-        return src.where(F.lit(False))
-    cut_df = spark.createDataFrame(cuts, "_cut_wm timestamp_ntz, _cut_key bigint")
-    return (
-        src.join(F.broadcast(cut_df), F.col(WM) == F.col("_cut_wm"), "inner")
-        .where(F.col(KEY) > F.col("_cut_key"))
-        .select(KEY, WM)
-    )
+    return drain.watermark_only_losses(source(spark, tables_dir), BATCH_SIZE, WM, KEY)
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
