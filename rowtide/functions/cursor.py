@@ -8,6 +8,11 @@ with both, rows strictly after the pair qualify, so a batch can resume inside a
 Predicates are built from typed literals so that Catalyst can push them into the Parquet scan.
 A ``struct(...) > struct(...)`` comparison would not be pushed down, so the expanded
 ``wm > w OR (wm = w AND key > k)`` form is used.
+
+A large source is best stored partitioned by the calendar day of its watermark. Catalyst does
+not derive a partition filter from a timestamp predicate, so when ``day_column`` names that
+partition column the predicates add ``day >= date(w)`` (or ``<=``) themselves, and whole days
+before the cursor are never listed or read.
 """
 
 from __future__ import annotations
@@ -55,7 +60,19 @@ def _field_type(df: DataFrame, name: str) -> T.DataType:
     return df.schema[name].dataType
 
 
-def after(df: DataFrame, cursor: Cursor, watermark: str, key: str) -> Column | None:
+def _day_bound(df: DataFrame, cursor: Cursor, day_column: str | None, op: str) -> Column | None:
+    if day_column is None or cursor.watermark is None:
+        return None
+    day = cursor.watermark.date() if isinstance(cursor.watermark, dt.datetime) else cursor.watermark
+    lit = typed_literal(day, _field_type(df, day_column))
+    return F.col(day_column) >= lit if op == ">=" else F.col(day_column) <= lit
+
+
+def _with_day(pred: Column, day: Column | None) -> Column:
+    return pred if day is None else (day & pred)
+
+
+def after(df: DataFrame, cursor: Cursor, watermark: str, key: str, day_column: str | None = None) -> Column | None:
     """Predicate for rows strictly after ``cursor``; ``None`` when every row qualifies.
 
     A null watermark or key in a row makes its comparison fail, as in SQL.
@@ -64,33 +81,39 @@ def after(df: DataFrame, cursor: Cursor, watermark: str, key: str) -> Column | N
         return None
     w = typed_literal(cursor.watermark, _field_type(df, watermark))
     wm = F.col(watermark)
+    day = _day_bound(df, cursor, day_column, ">=")
     if cursor.key is None:
-        return wm > w
+        return _with_day(wm > w, day)
     k = typed_literal(cursor.key, _field_type(df, key))
-    return (wm > w) | ((wm == w) & (F.col(key) > k))
+    return _with_day((wm > w) | ((wm == w) & (F.col(key) > k)), day)
 
 
-def at_or_before(df: DataFrame, cursor: Cursor, watermark: str, key: str) -> Column:
+def at_or_before(
+    df: DataFrame, cursor: Cursor, watermark: str, key: str, day_column: str | None = None
+) -> Column:
     """Predicate for rows at or before ``cursor``: what a sync from that cursor never reads."""
     if cursor.watermark is None:
         return F.lit(False)
     w = typed_literal(cursor.watermark, _field_type(df, watermark))
     wm = F.col(watermark)
+    day = _day_bound(df, cursor, day_column, "<=")
     if cursor.key is None:
-        return wm <= w
+        return _with_day(wm <= w, day)
     k = typed_literal(cursor.key, _field_type(df, key))
-    return (wm < w) | ((wm == w) & (F.col(key) <= k))
+    return _with_day((wm < w) | ((wm == w) & (F.col(key) <= k)), day)
 
 
-def between(df: DataFrame, lower: Cursor, upper: Cursor, watermark: str, key: str) -> Column:
+def between(
+    df: DataFrame, lower: Cursor, upper: Cursor, watermark: str, key: str, day_column: str | None = None
+) -> Column:
     """Rows strictly after ``lower`` and at or before ``upper`` (a fixed, re-readable range)."""
-    upper_pred = at_or_before(df, upper, watermark, key)
-    lower_pred = after(df, lower, watermark, key)
+    upper_pred = at_or_before(df, upper, watermark, key, day_column)
+    lower_pred = after(df, lower, watermark, key, day_column)
     return upper_pred if lower_pred is None else (lower_pred & upper_pred)
 
 
-def select_after(df: DataFrame, cursor: Cursor, watermark: str, key: str) -> DataFrame:
-    pred = after(df, cursor, watermark, key)
+def select_after(df: DataFrame, cursor: Cursor, watermark: str, key: str, day_column: str | None = None) -> DataFrame:
+    pred = after(df, cursor, watermark, key, day_column)
     return df if pred is None else df.where(pred)
 
 

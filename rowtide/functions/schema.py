@@ -49,11 +49,12 @@ def column_names(schema: Schema) -> list[str]:
     return [name for name, _ in schema]
 
 
-def conform(df: DataFrame, schema: Schema) -> DataFrame:
+def conform(df: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
     """Declared columns in declared order with the declared types.
 
-    Input columns are matched ignoring case; extra columns are dropped and a declared column
-    the input lacks comes back as a typed null. Values are cast, never trimmed or rounded.
+    Input columns are matched ignoring case; extra columns are dropped (except those named in
+    ``keep``, appended as they are) and a declared column the input lacks comes back as a typed
+    null. Values are cast, never trimmed or rounded.
     """
     by_lower = {c.lower(): c for c in df.columns}
     out: list[Column] = []
@@ -62,6 +63,7 @@ def conform(df: DataFrame, schema: Schema) -> DataFrame:
         source = by_lower.get(name.lower())
         value = F.col(f"`{source}`").cast(target) if source is not None else F.lit(None).cast(target)
         out.append(value.alias(name))
+    out.extend(F.col(f"`{by_lower[k.lower()]}`").alias(k) for k in keep)
     return df.select(*out)
 
 

@@ -76,7 +76,7 @@ def max_cursor(df: DataFrame, watermark: str, key: str) -> Cursor:
 
 
 def batch_upper_bound(
-    df: DataFrame, cursor: Cursor, batch_size: int, watermark: str, key: str
+    df: DataFrame, cursor: Cursor, batch_size: int, watermark: str, key: str, day_column: str | None = None
 ) -> tuple[Cursor, int]:
     """The cursor the next batch ends at and the batch's row count, from the two cursor columns.
 
@@ -85,7 +85,7 @@ def batch_upper_bound(
     """
     from rowtide.operators.quality import ConstraintError
 
-    keys = select_after(df.select(watermark, key), cursor, watermark, key)
+    keys = select_after(df, cursor, watermark, key, day_column).select(watermark, key)
     top = keys.orderBy(*cursor_order(watermark, key)).limit(batch_size)
     row = top.agg(
         F.max(F.struct(F.col(watermark).alias("w"), F.col(key).alias("k"))).alias("_m"),
@@ -99,9 +99,11 @@ def batch_upper_bound(
     return Cursor(row["_m"]["w"], row["_m"]["k"]), int(row["_n"])
 
 
-def batch_between(df: DataFrame, lower: Cursor, upper: Cursor, watermark: str, key: str) -> DataFrame:
+def batch_between(
+    df: DataFrame, lower: Cursor, upper: Cursor, watermark: str, key: str, day_column: str | None = None
+) -> DataFrame:
     """Rows strictly after ``lower`` and at or before ``upper``: a fixed, re-readable batch."""
-    return df.where(between(df, lower, upper, watermark, key))
+    return df.where(between(df, lower, upper, watermark, key, day_column))
 
 
 def qualifying_count(df: DataFrame, cursor: Cursor, watermark: str, key: str) -> DataFrame:

@@ -39,6 +39,8 @@ class ReplicationSpec:
     watermark: str = EVENT_WATERMARK
     batch_size: int = 10_000
     cursor_name: str = "events_sync"
+    # Partition column holding the calendar day of the watermark, when the source has one.
+    day_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -72,7 +74,8 @@ class Replicator:
     ):
         self.spark = spark
         self.spec = spec
-        self.source = conform(source, spec.schema)
+        keep = () if spec.day_column is None else (spec.day_column,)
+        self.source = conform(source, spec.schema, keep=keep)
         self.target = target
         self.staging = staging
         self.cursors = cursors
@@ -99,10 +102,10 @@ class Replicator:
     def step(self, cursor: Cursor) -> StepResult:
         """Extract the next batch after ``cursor`` and upsert it; an empty batch writes nothing."""
         spec = self.spec
-        upper, n = batch_upper_bound(self.source, cursor, spec.batch_size, spec.watermark, spec.key)
+        upper, n = batch_upper_bound(self.source, cursor, spec.batch_size, spec.watermark, spec.key, spec.day_column)
         if n == 0:
             return StepResult(cursor, 0, None)
-        staged = self.stage(batch_between(self.source, cursor, upper, spec.watermark, spec.key))
+        staged = self.stage(batch_between(self.source, cursor, upper, spec.watermark, spec.key, spec.day_column))
         result = self.merge_staged(staged)
         if result.row_count == 0:
             return StepResult(cursor, 0, None)
@@ -148,7 +151,7 @@ class Replicator:
         if upper.watermark is None:
             result = StepResult(lower, 0, None)
         else:
-            staged = self.stage(batch_between(self.source, lower, upper, spec.watermark, spec.key))
+            staged = self.stage(batch_between(self.source, lower, upper, spec.watermark, spec.key, spec.day_column))
             result = self.merge_staged(staged)
             if result.row_count == 0:
                 result = StepResult(lower, 0, None)

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +151,21 @@ def test_cursor_store_reads_history_and_appends(spark, scratch):
     saved = store.save("a", Cursor(t(9, 45), 2), 7).first()
     assert saved.run_id == 6 and saved.row_count == 7
     assert store.load("a") == Cursor(t(9, 45), 2)
+
+
+def test_day_partitioned_source_prunes_days_before_the_cursor(spark, scratch):
+    src = spark.createDataFrame(
+        [(i, t(9, 0), f"p{i}", t(9, 0) + dt.timedelta(days=i)) for i in range(1, 8)], EVENT_DDL
+    ).withColumn("day", F.to_date("updated_ts"))
+    src.write.partitionBy("day").parquet(f"{scratch}/src")
+    stored = spark.read.parquet(f"{scratch}/src")
+    spec = ReplicationSpec(batch_size=2, day_column="day")
+    target = open_target(spark, f"{scratch}/target", spec)
+    target.create_if_absent(struct_type(EVENT_SCHEMA))
+    rep = Replicator(spark, stored, target, open_target(spark, f"{scratch}/staging", spec), CursorStore(spark, f"{scratch}/c"), spec)
+    rep.drain()
+    assert sorted(r[KEY] for r in target.read().collect()) == list(range(1, 8))
+    from rowtide.functions.cursor import after
+
+    plan = stored.where(after(stored, Cursor(t(9, 0) + dt.timedelta(days=4), 4), WM, KEY, "day"))
+    assert "PartitionFilters: [isnotnull(day" in plan._jdf.queryExecution().executedPlan().toString()
