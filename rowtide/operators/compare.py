@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.cursor import Cursor, at_or_before
+from rowtide.operators.skew import split_hot_join
 
 
 def _rows_differ(columns: Sequence[str], left: str, right: str) -> Column:
@@ -78,16 +79,15 @@ def late_rows(src: DataFrame, dst: DataFrame, cursor: Cursor, key: str, watermar
 def late_changes(changes: DataFrame, dst: DataFrame, key: str, watermark: str) -> DataFrame:
     """Complete change rows older than the target's version of the same key.
 
-    The change feed can be heavily skewed (one key may hold a large share of its rows); this is
-    a sort-merge join that adaptive execution splits when one key's partition is oversized.
+    The change feed can be heavily skewed (one key may hold a large share of its rows), so its
+    hot keys are joined against a broadcast of their target rows and only the rest is shuffled.
     """
     complete = changes
     for c in changes.columns:
         complete = complete.where(F.col(c).isNotNull())
     t = dst.select(key, F.col(watermark).alias(f"target_{watermark}"))
     return (
-        complete.select(key, watermark)
-        .join(t, key, "inner")
+        split_hot_join(complete.select(key, watermark), t, key, "inner")
         .where(F.col(watermark) < F.col(f"target_{watermark}"))
         .select(key, watermark, f"target_{watermark}")
     )

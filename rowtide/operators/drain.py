@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.cursor import Cursor, cursor_order
 from rowtide.operators.extract import batch_upper_bound
 from rowtide.operators.ranking import number_rows
+from rowtide.operators.skew import split_hot_join
 from rowtide.sources.storage import materialize
 
 
@@ -95,8 +96,10 @@ def _losses_by_jumping(src: DataFrame, batch_size: int, watermark: str, key: str
             jump.join(j2, jump["nxt"] == j2["mid"], "left").select("s", F.col("nxt2").alias("nxt"))
         )
     # Batches that end before the last row cut their last group at rank p.
-    cuts = steps.join(reached, "s").where(F.col("p") < F.col("cut_end")).select("cut_w", "p")
-    lost = ranked.join(cuts, ranked[watermark] == cuts["cut_w"], "inner").where(F.col("rn") > F.col("p"))
+    # A mass update can put a large share of all rows on one watermark, so hot watermarks are
+    # joined against a broadcast of their cuts.
+    cuts = steps.join(reached, "s").where(F.col("p") < F.col("cut_end")).select(F.col("cut_w").alias(watermark), "p")
+    lost = split_hot_join(ranked, cuts, watermark, "inner").where(F.col("rn") > F.col("p"))
     return lost.select(key, watermark)
 
 

@@ -27,7 +27,7 @@ def test_null_score_ranks_first_and_labels_pass_through(spark):
     assert out[1].time_zone == " europe/moscow " and out[2].time_zone == "" and out[3].time_zone is None
 
 
-def _reference_split(df, n, contacts):
+def _single_window_split(df, n, contacts):
     w = Window.orderBy(*score_order())
     ranked = df.withColumn("rn", F.row_number().over(w))
     flagged = ranked.withColumn("split_id", ((F.col("rn") - 1) % n + 1).cast("long")).withColumn(
@@ -52,7 +52,7 @@ def test_split_equals_single_window_for_any_layout(spark, score_list, n, parts):
     df = spark.createDataFrame(rows, "client_id bigint, client_score decimal(10,2), time_zone string").repartition(parts)
     contacts = (1, 4, 6)
     got = sorted(tuple(r) for r in client_split(df, n, contacts).collect())
-    ref = _reference_split(df, n, contacts).select("client_id", "client_score", "time_zone", "split_id", "is_contact", "position")
+    ref = _single_window_split(df, n, contacts).select("client_id", "client_score", "time_zone", "split_id", "is_contact", "position")
     assert got == sorted(tuple(r) for r in ref.collect())
     if rows:
         sizes = [r.clients for r in split_sizes(client_split(df, n, contacts)).collect()]
