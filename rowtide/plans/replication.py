@@ -152,9 +152,9 @@ class Replicator:
             result = StepResult(lower, 0, None)
         else:
             staged = self.stage(batch_between(self.source, lower, upper, spec.watermark, spec.key, spec.day_column))
-            result = self.merge_staged(staged)
-            if result.row_count == 0:
-                result = StepResult(lower, 0, None)
+            merged = self.merge_staged(staged)
+            # Everything up to the fixed upper cursor has been considered, so that is the cursor.
+            result = StepResult(upper, merged.row_count, merged.version) if merged.row_count else StepResult(lower, 0, None)
         self.gate()
         self.cursors.save(spec.cursor_name, result.cursor, result.row_count)
         return result

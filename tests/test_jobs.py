@@ -143,3 +143,11 @@ def test_quality_gate_dirty_raises_with_a_key_sample(spark, sf01):
 
     with pytest.raises(QualityGateError, match="repeated event_id values; first 10"):
         enforce_gate(changes(spark, sf01), "event_id", "updated_ts")
+
+
+def test_change_batch_is_rejected_before_any_merge(spark, sf01):
+    from rowtide.operators.quality import ConstraintError, enforce_constraints
+
+    batch = extraction.extract_changes_composite(spark, sf01)
+    with pytest.raises(ConstraintError):
+        enforce_constraints(batch, ["event_id", "event_ts", "payload", "updated_ts"], "event_id")
