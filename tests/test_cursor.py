@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import t
 from rowtide.functions.cursor import Cursor, after, typed_literal

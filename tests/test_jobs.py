@@ -1,10 +1,8 @@
 """Every job against its plain-SQL statement (run in DuckDB), and the rest against brute force."""
 
 import datetime as dt
-import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from rowtide.jobs import checks, clients, extraction, feed, merging, reconcile, sync
