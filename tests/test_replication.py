@@ -98,6 +98,9 @@ def test_drain_equals_backfill_for_any_batch_size(spark, scratch, batch_size):
     back.backfill()
     assert rows(drained.target.read()) == rows(back.target.read())
     assert drained.cursors.load("events_sync") == back.cursors.load("events_sync") == Cursor(t(9, 2), 8)
+    # The saved cursor never moves backwards.
+    saved = [(r.last_watermark, r.last_key) for r in drained.cursors.rows().orderBy("run_id").collect()]
+    assert saved == sorted(saved)
 
 
 @pytest.mark.parametrize("stop_after", ["stage", "merge", "gate"])

@@ -82,3 +82,28 @@ def test_batch_wins_applies_the_latest_candidate(spark, scratch):
     target, _ = run(spark, f"{scratch}/w", FILES, max_files=None, newer_wins=False)
     out = {r["event_id"]: r["payload"] for r in target.read().collect()}
     assert out[1] == "older than target" and out[2] == "v2 late" and out[9] == "no changes"
+
+
+def test_failed_micro_batch_is_not_committed_and_replays(spark, scratch):
+    import pytest
+
+    from rowtide.operators.quality import QualityGateError
+
+    root = f"{scratch}/f"
+    src = f"{root}/incoming"
+    write_files(spark, src, FILES[:1])
+    spec = StreamSpec()
+    target = VersionedTable(spark, f"{root}/target", struct_type(EVENT_SCHEMA))
+    # A target that already repeats a key fails the gate after every merge.
+    target.commit(spark.createDataFrame(TARGET + [(9, t(8, 0), "repeat", t(8, 0))], EVENT_DDL))
+    sync = ChangeStreamSync(spark, target, f"{root}/quarantine", spec)
+    with pytest.raises(Exception) as failure:
+        sync.run(read_change_stream(spark, f"{src}/*/*.parquet", spec), f"{root}/checkpoint")
+    assert "QualityGateError" in str(failure.value) or isinstance(failure.value, QualityGateError)
+    assert len(target.versions()) == 1
+    # The target is repaired by hand; the restarted stream replays the uncommitted micro-batch.
+    target.commit(spark.createDataFrame(TARGET, EVENT_DDL))
+    restarted = ChangeStreamSync(spark, VersionedTable(spark, f"{root}/target", struct_type(EVENT_SCHEMA)), f"{root}/quarantine", spec)
+    restarted.run(read_change_stream(spark, f"{src}/*/*.parquet", spec), f"{root}/checkpoint")
+    out = {r["event_id"]: r["payload"] for r in restarted.target.read().collect()}
+    assert out == {1: "target newer", 2: "v2 late", 3: "new", 9: "no changes"}
