@@ -85,8 +85,9 @@ class VersionedTable:
         return self.current() is not None
 
     def has_tag(self, tag: str) -> bool:
+        """Whether any published version carries ``tag`` (scans the version log)."""
         log = self._log()
-        return log is not None and not log.where(F.col("tag") == tag).isEmpty()
+        return log is not None and not log.where(F.col("tag") == tag).limit(1).isEmpty()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest complete version, or a given one."""

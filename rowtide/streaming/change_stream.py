@@ -12,8 +12,9 @@ is handled by ``foreachBatch``:
    those files, and only then is the version published.
 
 An exception anywhere leaves the micro-batch uncommitted in the checkpoint, so a restart replays
-it. Published versions are tagged with the micro-batch id, and a replayed micro-batch whose
-version was already published is skipped, so a restart after a stop ends with the same target.
+it. Published versions are tagged with the micro-batch id. A micro-batch replayed after its
+version was published, but before the checkpoint recorded it, finds its tag on the newest
+version and is skipped, so a restart after a stop ends with the same target.
 With newer-wins the result depends neither on arrival order nor on micro-batch boundaries.
 """
 
@@ -82,21 +83,24 @@ class ChangeStreamSync:
         self.spec = spec
 
     def _quarantine_done(self, batch_id: int) -> bool:
+        # Quarantined rows are partitioned by micro-batch, so this reads one small folder only.
         try:
-            done = self.spark.read.parquet(self.quarantine_location)
+            self.spark.read.parquet(f"{self.quarantine_location}/batch_id={batch_id}")
         except AnalysisException:
             return False
-        return not done.where(F.col("batch_id") == batch_id).limit(1).isEmpty()
+        return True
 
     def apply(self, micro_batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
         tag = f"batch-{batch_id}"
-        if self.target.has_tag(tag):
+        # Micro-batches run one after another, so a replayed one can only be the newest version.
+        newest = self.target.current()
+        if newest is not None and newest.tag == tag:
             return
         rows = micro_batch.select(*spec.columns)
         if not self._quarantine_done(batch_id):
             bad = quarantine(rows, spec.reason_order).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            bad.write.mode("append").parquet(self.quarantine_location)
+            bad.write.mode("append").partitionBy("batch_id").parquet(self.quarantine_location)
         # The collapsed micro-batch is checkpointed once, so its exact size is known and it can be
         # broadcast into the merge when small: the target is then never shuffled.
         candidates = materialize(collapse_changes(valid_rows(rows, spec.columns), spec))
