@@ -172,3 +172,20 @@ def test_day_partitioned_source_prunes_days_before_the_cursor(spark, scratch):
 
     plan = stored.where(after(stored, Cursor(t(9, 0) + dt.timedelta(days=4), 4), WM, KEY, "day"))
     assert "PartitionFilters: [isnotnull(day" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_catalog_merge_needs_a_table_with_row_level_changes(spark, seed_events):
+    from rowtide.plans.sinks import upsert_table
+
+    # A made-up injection attempt, for the test.
+    with pytest.raises(ValueError):
+        upsert_table(seed_events, "dst; drop table users", "event_id")
+    assert upsert_table(seed_events.limit(0), "dbo.dst_events", "event_id") == 0
+    spark.sql("DROP TABLE IF EXISTS rowtide_plain_target")
+    seed_events.limit(0).write.format("parquet").saveAsTable("rowtide_plain_target")
+    try:
+        # Plain Parquet catalog tables cannot merge rows in place, so Spark refuses the merge.
+        with pytest.raises(Exception):
+            upsert_table(seed_events, "rowtide_plain_target", "event_id")
+    finally:
+        spark.sql("DROP TABLE IF EXISTS rowtide_plain_target")
