@@ -113,3 +113,15 @@ SELECT event_id, event_ts, payload, updated_ts,
 FROM event_changes
 WHERE event_id IS NULL OR updated_ts IS NULL OR event_ts IS NULL OR payload IS NULL
 """
+
+
+# The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "constraint_report",
+    "duplicate_keys",
+    "duplicate_sample",
+    "null_count",
+    "quality_gate",
+    "quality_gate_dirty",
+    "quarantine_bad_changes",
+)

@@ -128,3 +128,19 @@ def contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 CONTACT_LIST_SQL = f"""
 SELECT client_id, client_score, time_zone, split_id, position FROM ({CLIENT_SPLIT_SQL}) WHERE is_contact
 """
+
+
+# The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "global_rank",
+    "round_robin",
+    "contact_flag",
+    "contact_order",
+    "client_split",
+    "split_custom",
+    "split_sizes",
+    "split_by_time_zone",
+    "score_ties",
+    "approx_score_quantiles",
+    "contact_list",
+)

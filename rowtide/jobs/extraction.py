@@ -275,3 +275,23 @@ SELECT cursor_name, run_id, seq::BIGINT AS seq, last_watermark, last_key, row_co
        END AS advanced
 FROM h
 """
+
+
+# The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "extract_initial",
+    "extract_watermark",
+    "extract_composite",
+    "extract_changes_composite",
+    "next_batch_from_saved_cursor",
+    "max_cursor",
+    "batch_row_count",
+    "drain_cursors",
+    "sync_backlog",
+    "watermark_ties",
+    "watermark_only_loss",
+    "conform_schema",
+    "schema_check",
+    "cursor_latest",
+    "cursor_history",
+)

@@ -61,3 +61,13 @@ FROM event_changes c JOIN dst_events d ON c.event_id = d.event_id
 WHERE c.event_ts IS NOT NULL AND c.payload IS NOT NULL AND c.updated_ts IS NOT NULL
   AND c.updated_ts < d.updated_ts
 """
+
+
+# The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "change_volume_daily",
+    "approx_daily_events",
+    "change_duplicates",
+    "change_hot_keys",
+    "late_changes",
+)

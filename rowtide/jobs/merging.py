@@ -109,3 +109,14 @@ SELECT * FROM src_events s WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.event_id =
 UNION ALL
 SELECT * FROM l
 """
+
+
+# The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "merge_upsert",
+    "merge_replay",
+    "merge_summary",
+    "merge_newer_wins",
+    "latest_change_per_key",
+    "upsert_on_conflict",
+)

@@ -54,3 +54,11 @@ FROM b LEFT JOIN dst_events d ON b.event_id = d.event_id
 WHERE d.event_id IS NULL OR b.event_ts IS DISTINCT FROM d.event_ts OR b.payload IS DISTINCT FROM d.payload
    OR b.updated_ts IS DISTINCT FROM d.updated_ts
 """
+
+
+# The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "source_target_diff",
+    "reconcile_counts",
+    "late_rows",
+)

@@ -161,3 +161,18 @@ UNION ALL
 SELECT l.* FROM l
 WHERE NOT EXISTS (SELECT 1 FROM dst_events d WHERE d.event_id = l.event_id AND d.updated_ts > l.updated_ts)
 """
+
+
+# The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "create_if_absent",
+    "stage_batch",
+    "upsert_sink_parquet",
+    "incremental_step",
+    "gated_load",
+    "sync_drain",
+    "backfill_load",
+    "initial_load",
+    "sync_stream",
+    "sync_stream_batch_wins",
+)

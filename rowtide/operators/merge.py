@@ -23,9 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest batch, in rows, whose keys are broadcast to every executor during a merge. At 8 bytes
-# a key plus a watermark that is a few hundred MB at most.
-BROADCAST_BATCH_ROWS = 10_000_000
+# Largest batch, in rows, whose keys are broadcast to every executor during a merge: at 16 bytes
+# a key and a watermark, about 32 MB before hashing.
+BROADCAST_BATCH_ROWS = 2_000_000
 
 
 def _maybe_broadcast(df: DataFrame, batch_rows: int | None) -> DataFrame:

@@ -149,3 +149,11 @@ def test_change_batch_is_rejected_before_any_merge(spark, sf01):
     batch = extraction.extract_changes_composite(spark, sf01)
     with pytest.raises(ConstraintError):
         enforce_constraints(batch, ["event_id", "event_ts", "payload", "updated_ts"], "event_id")
+
+
+def test_command_line_lists_every_job():
+    from rowtide.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert len(jobs) == 57 and "client_split" in jobs and "sync_stream" in jobs
+    assert all(callable(f) for f in jobs.values())
