@@ -37,7 +37,15 @@ def test_job_matches_its_sql(spark, sf01, con, module, name):
     assert_same(df, con, getattr(module, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("name", ["sync_drain", "merge_upsert", "client_split", "quality_gate_dirty", "sync_stream"])
+ODD = [
+    "sync_drain", "merge_upsert", "client_split", "quality_gate_dirty", "sync_stream", "change_volume_daily",
+    "change_duplicates", "late_changes", "change_hot_keys", "latest_change_per_key", "upsert_on_conflict",
+    "constraint_report", "duplicate_keys", "duplicate_sample", "null_count", "quarantine_bad_changes",
+    "conform_schema",
+]
+
+
+@pytest.mark.parametrize("name", ODD)
 def test_odd_tables(spark, data_root, name):
     import os
 
