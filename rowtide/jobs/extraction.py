@@ -152,6 +152,29 @@ FROM g JOIN b ON b.rn = g.last_rn
 """
 
 
+def drain_tie_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each planned batch of a drain from the saved cursor: whether it ends inside a tie."""
+    src = source(spark, tables_dir).select(KEY, WM)
+    cursor = saved_cursor(spark, tables_dir)
+    pred = after(src, cursor, WM, KEY)
+    backlog = src if pred is None else src.where(pred)
+    return drain.drain_tie_cuts(backlog, BATCH_SIZE, WM, KEY)
+
+
+DRAIN_TIE_CUTS_SQL = """
+WITH c AS (SELECT last_watermark AS w, last_key AS k FROM sync_cursors
+           WHERE cursor_name = 'events_sync' ORDER BY run_id DESC LIMIT 1),
+b AS (SELECT event_id, updated_ts, row_number() OVER (ORDER BY updated_ts, event_id) AS rn
+      FROM src_events, c
+      WHERE updated_ts > c.w OR (updated_ts = c.w AND event_id > c.k)),
+t AS (SELECT updated_ts, min(rn) AS f, max(rn) AS l FROM b GROUP BY updated_ts)
+SELECT ((b.rn - 1) // 10000 + 1)::BIGINT AS batch_no, b.updated_ts AS last_watermark, b.event_id AS last_key,
+       (t.l - t.f + 1)::BIGINT AS tie_rows, (t.l - b.rn)::BIGINT AS rows_after_cut, t.l > b.rn AS cuts_tie
+FROM b JOIN t USING (updated_ts)
+WHERE b.rn % 10000 = 0 OR b.rn = (SELECT count(*) FROM b)
+"""
+
+
 def sync_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every sync cursor: rows waiting, batches needed and how far its watermark trails.
 
@@ -287,6 +310,7 @@ JOBS = (
     "max_cursor",
     "batch_row_count",
     "drain_cursors",
+    "drain_tie_cuts",
     "sync_backlog",
     "watermark_ties",
     "watermark_only_loss",

@@ -40,6 +40,33 @@ def drain_plan(backlog: DataFrame, batch_size: int, watermark: str, key: str) ->
     return plan.select("batch_no", "row_count", F.col("_m.w").alias("last_watermark"), F.col("_m.k").alias("last_key"))
 
 
+def drain_tie_cuts(backlog: DataFrame, batch_size: int, watermark: str, key: str) -> DataFrame:
+    """Per batch of a composite-cursor drain: does its end cut a tie of equal watermarks?
+
+    ``tie_rows`` is the number of backlog rows sharing the batch's last watermark and
+    ``rows_after_cut`` how many of them fall into later batches. A watermark-only cursor would
+    lose exactly those rows; the composite cursor resumes inside the tie. From one global
+    numbering: a tie spans ranks [first, last], and a batch ending at rank r leaves last - r.
+    """
+    numbered, total = number_rows(backlog.select(key, watermark), cursor_order(watermark, key), "rn")
+    ends = numbered.where((F.col("rn") % batch_size == 0) | (F.col("rn") == total)).select(
+        (F.floor((F.col("rn") - 1) / batch_size) + 1).cast("long").alias("batch_no"),
+        F.col(watermark).alias("last_watermark"),
+        F.col(key).alias("last_key"),
+        "rn",
+    )
+    ties = numbered.groupBy(watermark).agg(F.min("rn").alias("_first"), F.max("rn").alias("_last"))
+    joined = ends.join(ties, ends["last_watermark"] == ties[watermark], "inner")
+    return joined.select(
+        "batch_no",
+        "last_watermark",
+        "last_key",
+        (F.col("_last") - F.col("_first") + 1).alias("tie_rows"),
+        (F.col("_last") - F.col("rn")).alias("rows_after_cut"),
+        (F.col("_last") > F.col("rn")).alias("cuts_tie"),
+    )
+
+
 def _losses_by_following(src: DataFrame, batch_size: int, watermark: str, key: str) -> DataFrame:
     spark = src.sparkSession
     cuts: list[tuple] = []

@@ -1,7 +1,7 @@
 import pytest
 
 from conftest import t
-from rowtide.operators.drain import drain_plan, watermark_only_losses
+from rowtide.operators.drain import drain_plan, drain_tie_cuts, watermark_only_losses
 
 KEY, WM = "event_id", "updated_ts"
 
@@ -51,3 +51,19 @@ def test_drain_plan_batches(spark):
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     assert [(b, n) for b, n, _, _ in plan] == [(1, 10), (2, 10), (3, 3)]
     assert [(w, k) for _, _, w, k in plan] == [(ordered[i][1], ordered[i][0]) for i in (9, 19, 22)]
+
+
+def test_tie_cuts_count_the_rows_left_for_later_batches(spark):
+    rows = tied_rows()
+    df = spark.createDataFrame(rows, "event_id bigint, updated_ts timestamp_ntz")
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    for size in (4, 10):
+        out = {r.batch_no: r for r in drain_tie_cuts(df, size, WM, KEY).collect()}
+        ends = list(range(size, len(ordered) + 1, size)) + ([len(ordered)] if len(ordered) % size else [])
+        assert sorted(out) == list(range(1, len(ends) + 1))
+        for b, end in enumerate(ends, start=1):
+            w = ordered[end - 1][1]
+            tie = [i for i, r in enumerate(ordered, start=1) if r[1] == w]
+            r = out[b]
+            assert (r.last_watermark, r.last_key) == (w, ordered[end - 1][0])
+            assert r.tie_rows == len(tie) and r.rows_after_cut == max(tie) - end and r.cuts_tie == (max(tie) > end)

@@ -8,7 +8,7 @@ from oracle import assert_same, duck
 from rowtide.jobs import checks, clients, extraction, feed, merging, reconcile, sync
 
 WITH_SQL = [
-    (extraction, "drain_cursors"), (extraction, "watermark_ties"), (extraction, "sync_backlog"),
+    (extraction, "drain_cursors"), (extraction, "drain_tie_cuts"), (extraction, "watermark_ties"), (extraction, "sync_backlog"),
     (extraction, "conform_schema"), (extraction, "extract_initial"), (extraction, "extract_watermark"),
     (extraction, "extract_composite"), (extraction, "max_cursor"), (extraction, "batch_row_count"),
     (extraction, "cursor_latest"), (extraction, "cursor_history"),
@@ -163,5 +163,5 @@ def test_command_line_lists_every_job():
     from rowtide.__main__ import available_jobs
 
     jobs = available_jobs()
-    assert len(jobs) == 57 and "client_split" in jobs and "sync_stream" in jobs
+    assert len(jobs) == 58 and "client_split" in jobs and "sync_stream" in jobs
     assert all(callable(f) for f in jobs.values())
