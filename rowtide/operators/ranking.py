@@ -27,11 +27,6 @@ _POS = "__rowtide_pos"
 _OFF = "__rowtide_off"
 
 
-def _partition_count(df: DataFrame) -> int:
-    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(configured))
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -44,8 +39,10 @@ def number_rows(
     deterministic, exactly as for ``row_number()``.
     """
     spark = df.sparkSession
-    n = num_partitions or _partition_count(df)
-    laid_out = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges that are
+    # small, which keeps the ranges in order and sizes partitions to the data.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    laid_out = materialize(ranged.sortWithinPartitions(*order))
     # One small row per non-empty partition comes back to the driver: the partition count bounds it.
     counts = sorted(
         (r[_PID], r["_n"])

@@ -29,10 +29,14 @@ def score_order(score: str = "client_score", client: str = "client_id") -> list[
 
 
 def rank_clients(
-    clients: DataFrame, score: str = "client_score", client: str = "client_id", name: str = "rn"
+    clients: DataFrame,
+    score: str = "client_score",
+    client: str = "client_id",
+    name: str = "rn",
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Every client numbered from 1 by score descending (nulls first), then id ascending."""
-    return global_row_number(clients, score_order(score, client), name)
+    return global_row_number(clients, score_order(score, client), name, num_partitions)
 
 
 def round_robin(rn: Column, n_splits: int = DEFAULT_SPLITS) -> Column:
@@ -63,13 +67,15 @@ def client_split(
     score: str = "client_score",
     client: str = "client_id",
     keep_rank: bool = False,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Clients with ``split_id``, ``is_contact`` and ``position`` in the contact list.
 
     ``position`` numbers contacts first, then by score descending (nulls first), then id.
+    ``num_partitions`` fixes the number of rank ranges; by default adaptive execution sizes them.
     """
     contact_splits = tuple(contact_splits)
-    ranked, total = number_rows(clients, score_order(score, client), "rn")
+    ranked, total = number_rows(clients, score_order(score, client), "rn", num_partitions)
     rn = F.col("rn")
     all_contacts = _contacts_up_to(F.lit(total).cast("long"), n_splits, contact_splits)
     before = _contacts_up_to(rn, n_splits, contact_splits)

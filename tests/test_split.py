@@ -51,7 +51,7 @@ def test_split_equals_single_window_for_any_layout(spark, score_list, n, parts):
     rows = [(i * 3 + 1, s, "z") for i, s in enumerate(score_list)]
     df = spark.createDataFrame(rows, "client_id bigint, client_score decimal(10,2), time_zone string").repartition(parts)
     contacts = (1, 4, 6)
-    got = sorted(tuple(r) for r in client_split(df, n, contacts).collect())
+    got = sorted(tuple(r) for r in client_split(df, n, contacts, num_partitions=parts).collect())
     ref = _single_window_split(df, n, contacts).select("client_id", "client_score", "time_zone", "split_id", "is_contact", "position")
     assert got == sorted(tuple(r) for r in ref.collect())
     if rows:
