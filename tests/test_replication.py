@@ -189,3 +189,22 @@ def test_catalog_merge_needs_a_table_with_row_level_changes(spark, seed_events):
             upsert_table(seed_events, "rowtide_plain_target", "event_id")
     finally:
         spark.sql("DROP TABLE IF EXISTS rowtide_plain_target")
+
+
+def test_drain_stopped_and_restarted_from_storage_ends_the_same(spark, scratch):
+    source = spark.createDataFrame([(i, t(9, 0), f"p{i}", t(9, i % 4)) for i in range(1, 12)], EVENT_DDL)
+    target_rows = [(1, t(8, 0), "old", t(8, 0)), (50, t(8, 0), "orphan", t(8, 0))]
+    clean = make(spark, f"{scratch}/clean", source, batch_size=3, target_rows=target_rows)
+    clean.drain()
+    first = make(spark, f"{scratch}/run", source, batch_size=3, target_rows=target_rows)
+    first.drain(max_runs=2)
+    # A new process: fresh objects over the same target, staging and cursor locations.
+    spec = ReplicationSpec(batch_size=3)
+    again = Replicator(
+        spark, source, open_target(spark, f"{scratch}/run/target", spec),
+        open_target(spark, f"{scratch}/run/staging", spec), CursorStore(spark, f"{scratch}/run/cursors"), spec,
+    )
+    assert again.cursors.load("events_sync") == first.cursors.load("events_sync")
+    again.drain()
+    assert rows(again.target.read()) == rows(clean.target.read())
+    assert again.cursors.load("events_sync") == clean.cursors.load("events_sync")
