@@ -115,6 +115,20 @@ WHERE event_id IS NULL OR updated_ts IS NULL OR event_ts IS NULL OR payload IS N
 """
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change rows the target cannot store, counted per day of change and reason."""
+    from pyspark.sql import functions as F
+
+    bad = quality.quarantine(changes(spark, tables_dir), QUARANTINE_REASON_ORDER)
+    return bad.groupBy(F.to_date(F.col(WM)).alias("day"), "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT CAST(updated_ts AS DATE) AS day, reason, count(*)::BIGINT AS rows
+FROM ({QUARANTINE_BAD_CHANGES_SQL}) GROUP BY 1, 2
+"""
+
+
 # The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = (
     "constraint_report",
@@ -124,4 +138,5 @@ JOBS = (
     "quality_gate",
     "quality_gate_dirty",
     "quarantine_bad_changes",
+    "quarantine_summary",
 )

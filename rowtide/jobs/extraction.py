@@ -18,7 +18,7 @@ from rowtide.operators.extract import (
 )
 from rowtide.operators import drain
 from rowtide.sources.cursor_store import cursor_history as history_with_moves
-from rowtide.sources.cursor_store import latest_cursors
+from rowtide.sources.cursor_store import latest_cursors, run_stats
 from rowtide.sources.tables import read_table
 
 EVENT_COLUMNS = column_names(EVENT_SCHEMA)
@@ -300,6 +300,19 @@ FROM h
 """
 
 
+def cursor_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each sync job has been running: runs, empty runs, rows loaded, first and last save."""
+    return run_stats(cursor_rows(spark, tables_dir))
+
+
+CURSOR_RUN_STATS_SQL = """
+SELECT cursor_name, count(*)::BIGINT AS runs, count_if(row_count = 0)::BIGINT AS empty_runs,
+       coalesce(sum(row_count), 0)::BIGINT AS rows_loaded, min(saved_at) AS first_saved_at,
+       max(saved_at) AS last_saved_at, max(run_id) AS last_run_id
+FROM sync_cursors GROUP BY cursor_name
+"""
+
+
 # The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = (
     "extract_initial",
@@ -318,4 +331,5 @@ JOBS = (
     "schema_check",
     "cursor_latest",
     "cursor_history",
+    "cursor_run_stats",
 )

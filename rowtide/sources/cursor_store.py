@@ -71,6 +71,18 @@ def cursor_history(history: DataFrame) -> DataFrame:
     )
 
 
+def run_stats(history: DataFrame) -> DataFrame:
+    """Per sync job: runs, runs that loaded nothing, rows loaded, first and last save, last run."""
+    return history.groupBy("cursor_name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("row_count") == 0).alias("empty_runs"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("rows_loaded"),
+        F.min("saved_at").alias("first_saved_at"),
+        F.max("saved_at").alias("last_saved_at"),
+        F.max("run_id").alias("last_run_id"),
+    )
+
+
 class CursorStore:
     """Cursor rows appended below ``location``, read together with optional earlier rows."""
 

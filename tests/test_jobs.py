@@ -11,13 +11,14 @@ WITH_SQL = [
     (extraction, "drain_cursors"), (extraction, "drain_tie_cuts"), (extraction, "watermark_ties"), (extraction, "sync_backlog"),
     (extraction, "conform_schema"), (extraction, "extract_initial"), (extraction, "extract_watermark"),
     (extraction, "extract_composite"), (extraction, "max_cursor"), (extraction, "batch_row_count"),
-    (extraction, "cursor_latest"), (extraction, "cursor_history"),
+    (extraction, "cursor_latest"), (extraction, "cursor_history"), (extraction, "cursor_run_stats"),
     (reconcile, "late_rows"), (reconcile, "source_target_diff"), (reconcile, "reconcile_counts"),
     (feed, "change_volume_daily"), (feed, "change_duplicates"), (feed, "late_changes"), (feed, "change_hot_keys"),
     (merging, "merge_upsert"), (merging, "merge_replay"), (merging, "upsert_on_conflict"),
     (merging, "merge_newer_wins"), (merging, "latest_change_per_key"), (merging, "merge_summary"),
     (checks, "constraint_report"), (checks, "duplicate_keys"), (checks, "duplicate_sample"), (checks, "null_count"),
     (checks, "quality_gate"), (checks, "quality_gate_dirty"), (checks, "quarantine_bad_changes"),
+    (checks, "quarantine_summary"),
     (clients, "global_rank"), (clients, "round_robin"), (clients, "contact_flag"), (clients, "contact_order"),
     (clients, "client_split"), (clients, "split_custom"), (clients, "split_sizes"), (clients, "split_by_time_zone"),
     (clients, "score_ties"), (clients, "contact_list"),
@@ -41,7 +42,7 @@ ODD = [
     "sync_drain", "merge_upsert", "client_split", "quality_gate_dirty", "sync_stream", "change_volume_daily",
     "change_duplicates", "late_changes", "change_hot_keys", "latest_change_per_key", "upsert_on_conflict",
     "constraint_report", "duplicate_keys", "duplicate_sample", "null_count", "quarantine_bad_changes",
-    "conform_schema",
+    "conform_schema", "quarantine_summary",
 ]
 
 
@@ -163,5 +164,5 @@ def test_command_line_lists_every_job():
     from rowtide.__main__ import available_jobs
 
     jobs = available_jobs()
-    assert len(jobs) == 58 and "client_split" in jobs and "sync_stream" in jobs
+    assert len(jobs) == 60 and "client_split" in jobs and "sync_stream" in jobs
     assert all(callable(f) for f in jobs.values())
