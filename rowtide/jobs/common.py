@@ -10,6 +10,7 @@ from rowtide.functions.schema import EVENT_KEY, EVENT_WATERMARK
 from rowtide.sources.cursor_store import latest_cursors
 from rowtide.sources.tables import read_events, read_table
 
+# The event sync's cursor name in the control table, and its rows per batch.
 SYNC_NAME = "events_sync"
 BATCH_SIZE = 10_000
 KEY = EVENT_KEY

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.ranking import global_row_number, number_rows
 
+# The standard split: six groups, of which groups 1, 4 and 6 are contacted.
 DEFAULT_SPLITS = 6
 DEFAULT_CONTACT_SPLITS = (1, 4, 6)
 
