@@ -13,11 +13,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    # A Spark Connect session has no SparkContext; its server keeps the checkpoint folder.
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; an error if the cluster names none."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = _context_checkpoint_dir(spark)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
@@ -28,8 +36,11 @@ def shared_dir(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write below the shared folder and return that folder."""
     root = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/rowtide-checkpoints")
+    if _context_checkpoint_dir(spark) is None:
+        try:
+            spark.sparkContext.setCheckpointDir(f"{root}/rowtide-checkpoints")
+        except Exception:
+            pass
     return root
 
 
