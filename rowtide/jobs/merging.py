@@ -68,6 +68,23 @@ FROM u, k
 """
 
 
+def merge_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, what merging the replay window would do: insert, update, unchanged or kept."""
+    batch, _ = replay_batch(spark, tables_dir)
+    return merge_ops.merge_preview(target(spark, tables_dir), batch, KEY)
+
+
+MERGE_PREVIEW_SQL = """
+WITH b AS (SELECT * FROM src_events WHERE updated_ts >= TIMESTAMP '2026-03-01 00:00:00')
+SELECT coalesce(d.event_id, b.event_id) AS event_id,
+       CASE WHEN b.event_id IS NULL THEN 'kept' WHEN d.event_id IS NULL THEN 'insert'
+            WHEN d.event_ts IS NOT DISTINCT FROM b.event_ts AND d.payload IS NOT DISTINCT FROM b.payload
+                 AND d.updated_ts IS NOT DISTINCT FROM b.updated_ts THEN 'unchanged'
+            ELSE 'update' END AS action
+FROM dst_events d FULL OUTER JOIN b ON d.event_id = b.event_id
+"""
+
+
 def merge_newer_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole source merged into the target where the source row is not older."""
     return merge_ops.merge_newer_wins(target(spark, tables_dir), source(spark, tables_dir), KEY, WM)
@@ -116,6 +133,7 @@ JOBS = (
     "merge_upsert",
     "merge_replay",
     "merge_summary",
+    "merge_preview",
     "merge_newer_wins",
     "latest_change_per_key",
     "upsert_on_conflict",

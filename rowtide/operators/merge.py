@@ -95,6 +95,28 @@ def merge_summary(target: DataFrame, batch: DataFrame, key: str, batch_rows: int
     )
 
 
+def merge_preview(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Per key, what a batch-wins merge would do: 'insert', 'update', 'unchanged' or 'kept'.
+
+    'unchanged' marks a batch row equal in every column to the target row it replaces, as a
+    replayed batch is; 'kept' marks target rows the batch does not touch. Values compare
+    exactly and null-safely. Both sides hold one row per key, so the join has no hot key.
+    """
+    columns = [c for c in target.columns if c != key]
+    t = target.select(key, F.struct(*columns).alias("_t"))
+    b = batch.select(key, F.struct(*columns).alias("_b"))
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(f"_t.{c}").eqNullSafe(F.col(f"_b.{c}"))
+    action = (
+        F.when(F.col("_b").isNull(), F.lit("kept"))
+        .when(F.col("_t").isNull(), F.lit("insert"))
+        .when(same, F.lit("unchanged"))
+        .otherwise(F.lit("update"))
+    )
+    return t.join(b, key, "full_outer").select(key, action.alias("action"))
+
+
 def latest_per_key(changes: DataFrame, key: str, watermark: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The row with the greatest watermark for every key.
 

@@ -15,7 +15,7 @@ WITH_SQL = [
     (reconcile, "late_rows"), (reconcile, "source_target_diff"), (reconcile, "reconcile_counts"),
     (feed, "change_volume_daily"), (feed, "change_duplicates"), (feed, "late_changes"), (feed, "change_hot_keys"),
     (merging, "merge_upsert"), (merging, "merge_replay"), (merging, "upsert_on_conflict"),
-    (merging, "merge_newer_wins"), (merging, "latest_change_per_key"), (merging, "merge_summary"),
+    (merging, "merge_newer_wins"), (merging, "latest_change_per_key"), (merging, "merge_summary"), (merging, "merge_preview"),
     (checks, "constraint_report"), (checks, "duplicate_keys"), (checks, "duplicate_sample"), (checks, "null_count"),
     (checks, "quality_gate"), (checks, "quality_gate_dirty"), (checks, "quarantine_bad_changes"),
     (checks, "quarantine_summary"),
@@ -164,5 +164,5 @@ def test_command_line_lists_every_job():
     from rowtide.__main__ import available_jobs
 
     jobs = available_jobs()
-    assert len(jobs) == 60 and "client_split" in jobs and "sync_stream" in jobs
+    assert len(jobs) == 61 and "client_split" in jobs and "sync_stream" in jobs
     assert all(callable(f) for f in jobs.values())

@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from conftest import EVENT_DDL, t
-from rowtide.operators.merge import latest_per_key, merge_batch_wins, merge_newer_wins, merge_summary
+from rowtide.operators.merge import latest_per_key, merge_batch_wins, merge_newer_wins, merge_preview, merge_summary
 
 KEY, WM = "event_id", "updated_ts"
 
@@ -98,3 +98,16 @@ def test_merging_twice_equals_merging_once(spark, target_rows, batch_rows):
     assert rows(once) == sorted(expected.values())
     newer_once = merge_newer_wins(target, batch, KEY, WM, batch_rows=None)
     assert rows(merge_newer_wins(newer_once, batch, KEY, WM, batch_rows=len(batch_rows))) == rows(newer_once)
+
+
+def test_merge_preview_tells_replays_from_updates(spark):
+    target = spark.createDataFrame(
+        [(1, t(9, 0), "same", t(9, 0)), (2, t(9, 0), "old", t(9, 0)), (3, t(9, 0), None, t(9, 0)), (4, t(9, 0), "k", t(9, 0))],
+        EVENT_DDL,
+    )
+    batch = spark.createDataFrame(
+        [(1, t(9, 0), "same", t(9, 0)), (2, t(9, 0), "new", t(9, 0)), (3, t(9, 0), None, t(9, 0)), (5, t(9, 0), "n", t(9, 0))],
+        EVENT_DDL,
+    )
+    out = {r[KEY]: r["action"] for r in merge_preview(target, batch, KEY).collect()}
+    assert out == {1: "unchanged", 2: "update", 3: "unchanged", 4: "kept", 5: "insert"}
