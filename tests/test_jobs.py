@@ -166,3 +166,12 @@ def test_command_line_lists_every_job():
     jobs = available_jobs()
     assert len(jobs) == 61 and "client_split" in jobs and "sync_stream" in jobs
     assert all(callable(f) for f in jobs.values())
+
+
+def test_command_line_list_and_unknown_job(capsys):
+    from rowtide.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("client_split ") for line in listed)
+    assert main(["run", "no_such_job", "/nowhere"]) == 2
