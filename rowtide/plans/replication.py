@@ -82,10 +82,16 @@ class Replicator:
 
     # -- one step ---------------------------------------------------------------------------
 
-    def stage(self, batch: DataFrame) -> DataFrame:
-        """Write the batch once to staging and return the staged copy."""
-        self.staging.commit(batch.select(*self.spec.columns))
-        return self.staging.read()
+    def stage(self, batch: DataFrame, publish: bool = True) -> DataFrame:
+        """Write the batch once to staging and return the staged copy.
+
+        With ``publish`` the batch becomes the staging table's current content; without it the
+        files stay private to the caller, which is enough when only this step reads them.
+        """
+        path = self.staging.write_files(batch.select(*self.spec.columns))
+        if publish:
+            self.staging.publish(path)
+        return self.spark.read.schema(struct_type(self.spec.schema)).parquet(path)
 
     def merge_staged(self, staged: DataFrame) -> StepResult:
         """Validate a staged batch, merge it into the target and derive the new cursor from it."""
@@ -105,7 +111,9 @@ class Replicator:
         upper, n = batch_upper_bound(self.source, cursor, spec.batch_size, spec.watermark, spec.key, spec.day_column)
         if n == 0:
             return StepResult(cursor, 0, None)
-        staged = self.stage(batch_between(self.source, cursor, upper, spec.watermark, spec.key, spec.day_column))
+        staged = self.stage(
+            batch_between(self.source, cursor, upper, spec.watermark, spec.key, spec.day_column), publish=False
+        )
         result = self.merge_staged(staged)
         if result.row_count == 0:
             return StepResult(cursor, 0, None)
