@@ -107,3 +107,22 @@ def test_failed_micro_batch_is_not_committed_and_replays(spark, scratch):
     restarted.run(read_change_stream(spark, f"{src}/*/*.parquet", spec), f"{root}/checkpoint")
     out = {r["event_id"]: r["payload"] for r in restarted.target.read().collect()}
     assert out == {1: "target newer", 2: "v2 late", 3: "new", 9: "no changes"}
+
+
+def test_continuous_trigger_processes_arrivals(spark, scratch):
+    root = f"{scratch}/c"
+    src = f"{root}/incoming"
+    write_files(spark, src, FILES)
+    spec = StreamSpec(max_files_per_trigger=1)
+    target = VersionedTable(spark, f"{root}/target", struct_type(EVENT_SCHEMA))
+    target.commit(spark.createDataFrame(TARGET, EVENT_DDL))
+    sync = ChangeStreamSync(spark, target, f"{root}/quarantine", spec)
+    query = sync.run(
+        read_change_stream(spark, f"{src}/*/*.parquet", spec), f"{root}/checkpoint",
+        available_now=False, processing_time="1 second",
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(target.read()) == EXPECTED_NEWER_WINS
