@@ -120,10 +120,3 @@ def select_after(df: DataFrame, cursor: Cursor, watermark: str, key: str, day_co
 def cursor_order(watermark: str, key: str) -> list[Column]:
     """Ascending cursor order; null keys sort last, as the source database orders them."""
     return [F.col(watermark).asc_nulls_last(), F.col(key).asc_nulls_last()]
-
-
-def parse_watermark(value: Any) -> Any:
-    """Accept a saved watermark given as text and turn it into a ``datetime``."""
-    if isinstance(value, str):
-        return dt.datetime.fromisoformat(value)
-    return value

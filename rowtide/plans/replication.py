@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.cursor import Cursor
 from rowtide.functions.schema import EVENT_KEY, EVENT_SCHEMA, EVENT_WATERMARK, Schema, column_names, conform, struct_type
-from rowtide.operators.extract import batch_between, batch_upper_bound, max_cursor, max_cursor_row
+from rowtide.operators.extract import batch_between, batch_upper_bound, max_cursor
 from rowtide.operators.merge import merge_batch_wins
 from rowtide.operators.quality import enforce_constraints, enforce_gate
 from rowtide.sources.cursor_store import CursorStore
@@ -170,7 +170,3 @@ class Replicator:
 
 def open_target(spark: SparkSession, location: str, spec: ReplicationSpec = ReplicationSpec()) -> VersionedTable:
     return VersionedTable(spark, location, struct_type(spec.schema))
-
-
-def source_max_cursor(source: DataFrame, spec: ReplicationSpec = ReplicationSpec()) -> DataFrame:
-    return max_cursor_row(source, spec.watermark, spec.key)
