@@ -127,4 +127,9 @@ class ChangeStreamSync:
         return query
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_location)
+        """Every quarantined row with its reason and micro-batch id; empty if none was set aside."""
+        try:
+            return self.spark.read.parquet(self.quarantine_location)
+        except AnalysisException:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in struct_type(self.spec.schema).fields)
+            return self.spark.createDataFrame([], f"{columns}, reason string, batch_id bigint")

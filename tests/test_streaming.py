@@ -126,3 +126,10 @@ def test_continuous_trigger_processes_arrivals(spark, scratch):
     finally:
         query.stop()
     assert rows(target.read()) == EXPECTED_NEWER_WINS
+
+
+def test_clean_feed_quarantines_nothing(spark, scratch):
+    clean = [[(2, t(8, 0), "v2", t(10, 0))]]
+    _, sync = run(spark, f"{scratch}/q", clean, max_files=None)
+    out = sync.quarantined()
+    assert out.count() == 0 and "reason" in out.columns
