@@ -208,3 +208,12 @@ def test_drain_stopped_and_restarted_from_storage_ends_the_same(spark, scratch):
     again.drain()
     assert rows(again.target.read()) == rows(clean.target.read())
     assert again.cursors.load("events_sync") == clean.cursors.load("events_sync")
+
+
+def test_past_versions_stay_readable(spark, scratch, seed_events):
+    rep = make(spark, scratch, seed_events, batch_size=2)
+    rep.drain()
+    versions = rep.target.versions()
+    assert [v.version for v in versions] == list(range(len(versions)))
+    # Version 0 is the empty table; each later version adds one batch of two rows (one at the end).
+    assert [rep.target.read(v.version).count() for v in versions] == [0, 2, 4, 5]
