@@ -217,3 +217,21 @@ def test_past_versions_stay_readable(spark, scratch, seed_events):
     assert [v.version for v in versions] == list(range(len(versions)))
     # Version 0 is the empty table; each later version adds one batch of two rows (one at the end).
     assert [rep.target.read(v.version).count() for v in versions] == [0, 2, 4, 5]
+
+
+def test_cursor_history_orders_nulls_lowest(spark):
+    from rowtide.sources.cursor_store import cursor_history
+
+    history = spark.createDataFrame(
+        [
+            ("a", 1, None, None, 0, t(9, 0)),       # first run, nothing saved: not a move
+            ("a", 2, t(9, 0), None, 5, t(9, 1)),    # a watermark beats none
+            ("a", 3, t(9, 0), None, 0, t(9, 2)),    # same cursor again
+            ("a", 4, t(9, 0), 3, 5, t(9, 3)),       # a key beats no key
+            ("a", 5, t(8, 0), 9, 5, t(9, 4)),       # backwards
+            ("b", 7, t(9, 0), 1, 5, t(9, 5)),       # first run with a watermark: a move
+        ],
+        "cursor_name string, run_id bigint, last_watermark timestamp_ntz, last_key bigint, row_count bigint, saved_at timestamp_ntz",
+    )
+    out = {r.run_id: (r.seq, r.advanced) for r in cursor_history(history).collect()}
+    assert out == {1: (1, False), 2: (2, True), 3: (3, False), 4: (4, True), 5: (5, False), 7: (1, True)}
