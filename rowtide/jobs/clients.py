@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import split
-from rowtide.sources.storage import new_work_dir
+from rowtide.sources.storage import shared_dir
 from rowtide.sources.tables import read_table
 from rowtide.sources.versioned import VersionedTable
 
@@ -117,10 +117,10 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clients to contact, in contact order, delivered as a new version of a list folder."""
+    """The clients to contact, in contact order, delivered as a new version at one place, replacing earlier lists."""
     picked = split.client_split(clients(spark, tables_dir)).where("is_contact")
     listing = picked.select("client_id", "client_score", "time_zone", "split_id", "position")
-    delivered = VersionedTable(spark, new_work_dir(spark, "contact_list"))
+    delivered = VersionedTable(spark, f"{shared_dir(spark)}/rowtide/contact_list")
     delivered.commit(listing, tag="contact_list")
     return delivered.read()
 

@@ -13,6 +13,7 @@ from rowtide.jobs.common import KEY, WM, changes, source, target
 from rowtide.operators import merge as merge_ops
 from rowtide.operators.merge import latest_per_key, merge_batch_wins
 from rowtide.operators.quality import enforce_constraints, valid_rows
+from rowtide.sources.storage import materialize
 
 EVENT_COLUMNS = column_names(EVENT_SCHEMA)
 # Start of the replay window: every source row changed on or after it is merged again.
@@ -115,7 +116,7 @@ WHERE updated_ts = m
 
 def upsert_on_conflict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the newest complete change of each event into the source table, overwriting on key conflict."""
-    load = latest_per_key(valid_rows(changes(spark, tables_dir), EVENT_COLUMNS), KEY, WM)
+    load = materialize(latest_per_key(valid_rows(changes(spark, tables_dir), EVENT_COLUMNS), KEY, WM))
     report = enforce_constraints(load, EVENT_COLUMNS, KEY)
     return merge_batch_wins(source(spark, tables_dir), load, KEY, batch_rows=int(report["rows"]))
 

@@ -26,7 +26,7 @@ FROM src_events s FULL OUTER JOIN dst_events d ON s.event_id = d.event_id
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of both tables and the number of keys in each comparison status."""
-    return compare.reconcile_counts(source_target_diff(spark, tables_dir))
+    return compare.reconcile_counts(source(spark, tables_dir), target(spark, tables_dir), KEY, WM)
 
 
 RECONCILE_COUNTS_SQL = f"""

@@ -45,19 +45,13 @@ def source_target_diff(src: DataFrame, dst: DataFrame, key: str, watermark: str)
     )
 
 
-def reconcile_counts(diff: DataFrame) -> DataFrame:
-    """One row of counts per status, with both tables' row counts derived from them."""
-    counts = diff.agg(
-        *[F.count_if(F.col("status") == s).alias(s) for s in ("equal", "stale", "missing", "orphan")]
-    )
-    return counts.select(
-        (F.col("equal") + F.col("stale") + F.col("missing")).alias("src_rows"),
-        (F.col("equal") + F.col("stale") + F.col("orphan")).alias("dst_rows"),
-        "equal",
-        "stale",
-        "missing",
-        "orphan",
-    )
+def reconcile_counts(src: DataFrame, dst: DataFrame, key: str, watermark: str) -> DataFrame:
+    """One row: the rows of each table, and how many compared rows have each status."""
+    diff = source_target_diff(src, dst, key, watermark)
+    statuses = [F.count_if(F.col("status") == s).alias(s) for s in ("equal", "stale", "missing", "orphan")]
+    src_rows, dst_rows = (t.agg(F.count(F.lit(1))).scalar() for t in (src, dst))
+    counts = diff.agg(*statuses)
+    return counts.select(src_rows.alias("src_rows"), dst_rows.alias("dst_rows"), *counts.columns)
 
 
 def late_rows(src: DataFrame, dst: DataFrame, cursor: Cursor, key: str, watermark: str) -> DataFrame:

@@ -67,25 +67,6 @@ def drain_tie_cuts(backlog: DataFrame, batch_size: int, watermark: str, key: str
     )
 
 
-def _losses_by_following(src: DataFrame, batch_size: int, watermark: str, key: str) -> DataFrame:
-    spark = src.sparkSession
-    cuts: list[tuple] = []
-    cursor = Cursor()
-    while True:
-        upper, n = batch_upper_bound(src, cursor, batch_size, watermark, key)
-        if n == 0:
-            break
-        cuts.append((upper.watermark, upper.key))
-        cursor = Cursor(upper.watermark, None)
-    cut_df = spark.createDataFrame(cuts, f"_cut_w {src.schema[watermark].dataType.simpleString()}, _cut_k long")
-    # One cut per batch: the number of batches bounds this table.
-    return (
-        src.join(F.broadcast(cut_df), F.col(watermark) == F.col("_cut_w"), "inner")
-        .where(F.col(key) > F.col("_cut_k"))
-        .select(key, watermark)
-    )
-
-
 def _losses_by_jumping(src: DataFrame, batch_size: int, watermark: str, key: str) -> DataFrame:
     ranked, total = number_rows(src, cursor_order(watermark, key), "rn")
     if total == 0:
@@ -130,17 +111,10 @@ def _losses_by_jumping(src: DataFrame, batch_size: int, watermark: str, key: str
     return lost.select(key, watermark)
 
 
-def watermark_only_losses(
-    src: DataFrame, batch_size: int, watermark: str, key: str, follow_up_to: int = 64
-) -> DataFrame:
+def watermark_only_losses(src: DataFrame, batch_size: int, watermark: str, key: str) -> DataFrame:
     """Rows a watermark-only drain from the start would never load: ``(key, watermark)``.
 
-    The source is expected to hold no null key or watermark (rows with one are left out). With
-    at most ``follow_up_to`` batches the chain is followed batch by batch; beyond that it is
-    found by doubling jumps.
+    The source is expected to hold no null key or watermark (rows with one are left out).
     """
     rows = src.select(key, watermark).where(F.col(key).isNotNull() & F.col(watermark).isNotNull())
-    total = rows.count()
-    if total <= follow_up_to * batch_size:
-        return _losses_by_following(rows, batch_size, watermark, key)
     return _losses_by_jumping(rows, batch_size, watermark, key)

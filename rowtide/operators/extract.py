@@ -3,10 +3,10 @@
 The batch is the ``batch_size`` first rows after the cursor in ascending ``(watermark, key)``
 order. Finding it is split in two so that wide rows never pass through one task:
 
-1. ``batch_upper_bound`` takes the top ``batch_size`` of only the two cursor columns (16 bytes a
-   row) and returns the greatest pair among them: the cursor the batch will end at;
+1. ``batch_upper_bound`` looks only at the two cursor columns. It counts rows by ranges until few
+   are left around row ``batch_size`` and sorts those: the last one is the cursor the batch ends at;
 2. ``batch_between`` then selects the full rows strictly after the old cursor and at or before
-   that bound. Both predicates are pushed into the Parquet scan and no sort is needed.
+   that bound, with a filter and no sort.
 
 Fixing the upper bound first also means that the batch can be re-read with exactly the same
 rows, which is what makes a retried step converge.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.cursor import Cursor, after, between, cursor_order, select_after, typed_literal
-from rowtide.operators.ranking import row_number_in_order
+from rowtide.operators.ranking import global_row_number
 
 
 def _order_key(watermark: str, key: str) -> Column:
@@ -33,6 +33,41 @@ def _order_key(watermark: str, key: str) -> Column:
     )
 
 
+# Rows, as a multiple of the batch, among which the end of a batch is looked up by sorting.
+SORTED_BATCHES = 8
+RANGES = 64
+
+
+def _around_cut(keys: DataFrame, batch_size: int, watermark: str, key: str) -> tuple[DataFrame, int]:
+    """Few rows of ``keys`` that hold row ``batch_size``, and how many rows come before them.
+
+    A top-k over all rows would have every partition send ``batch_size`` rows to one task. Instead
+    rows are counted by ranges of the watermark, and the range with the cut is divided again until
+    few rows are left; inside a single watermark the key is divided the same way.
+    """
+    before = 0
+    for column in (watermark, key):
+        kind = keys.schema[column].dataType
+        while True:
+            marks = F.percentile_approx(column, [k / RANGES for k in range(1, RANGES)], 1000)
+            n, low, high, edges = keys.agg(F.count(F.lit(1)), F.min(column), F.max(column), marks).first()
+            if n <= SORTED_BATCHES * batch_size or before + n <= batch_size:
+                return keys, before
+            if low is None or low == high and keys.where(F.col(column).isNull()).isEmpty():
+                break  # one value only: the next column decides
+            edges = sorted({low, *edges} - {high}) + [high]
+            place = F.lit(len(edges))
+            for k in reversed(range(len(edges))):
+                place = F.when(F.col(column) <= typed_literal(edges[k], kind), k).otherwise(place)
+            counts = dict(keys.groupBy(place.alias("range")).count().collect())
+            for k in sorted(counts):
+                if before + counts[k] >= batch_size:
+                    break
+                before += counts[k]
+            keys = keys.where(place == k)
+    return keys, before
+
+
 def next_batch(df: DataFrame, cursor: Cursor, batch_size: int, watermark: str, key: str) -> DataFrame:
     """The ``batch_size`` first rows after ``cursor`` in (watermark, key) order, nulls last.
 
@@ -43,7 +78,8 @@ def next_batch(df: DataFrame, cursor: Cursor, batch_size: int, watermark: str, k
     plus that many rows of the pair itself. Only 16-byte pairs pass through a single task.
     """
     qualifying = select_after(df, cursor, watermark, key)
-    top = qualifying.select(watermark, key).orderBy(*cursor_order(watermark, key)).limit(batch_size)
+    near, earlier = _around_cut(qualifying.select(watermark, key), batch_size, watermark, key)
+    top = near.orderBy(*cursor_order(watermark, key)).limit(batch_size - earlier)
     order = _order_key(watermark, key)
     last = top.agg(F.max(order).alias("_b"), F.count(F.lit(1)).alias("_n")).first()
     if last["_n"] == 0:
@@ -86,7 +122,8 @@ def batch_upper_bound(
     from rowtide.operators.quality import ConstraintError
 
     keys = select_after(df, cursor, watermark, key, day_column).select(watermark, key)
-    top = keys.orderBy(*cursor_order(watermark, key)).limit(batch_size)
+    near, earlier = _around_cut(keys, batch_size, watermark, key)
+    top = near.orderBy(*cursor_order(watermark, key)).limit(batch_size - earlier)
     row = top.agg(
         F.max(F.struct(F.col(watermark).alias("w"), F.col(key).alias("k"))).alias("_m"),
         F.count(F.lit(1)).alias("_n"),
@@ -96,7 +133,13 @@ def batch_upper_bound(
         raise ConstraintError(f"the next batch holds {row['_nulls']} rows with a null {watermark} or {key}")
     if row["_n"] == 0:
         return cursor, 0
-    return Cursor(row["_m"]["w"], row["_m"]["k"]), int(row["_n"])
+    upper = Cursor(row["_m"]["w"], row["_m"]["k"])
+    if earlier:
+        last = typed_literal(upper.watermark, df.schema[watermark].dataType)
+        nulls = keys.where(F.col(key).isNull() & (F.col(watermark) < last)).count()
+        if nulls:
+            raise ConstraintError(f"the next batch holds {nulls} rows with a null {key}")
+    return upper, earlier + int(row["_n"])
 
 
 def batch_between(
@@ -121,10 +164,10 @@ def batch_row_count(df: DataFrame, cursor: Cursor, batch_size: int, watermark: s
 
 
 def with_batch_positions(
-    batch: DataFrame, watermark: str, key: str, bound: int | None, name: str = "batch_pos"
+    batch: DataFrame, watermark: str, key: str, name: str = "batch_pos"
 ) -> DataFrame:
     """Number the rows of a batch from 1 in cursor order."""
-    return row_number_in_order(batch, cursor_order(watermark, key), name, bound)
+    return global_row_number(batch, cursor_order(watermark, key), name)
 
 
 def extract_positions(
@@ -136,4 +179,4 @@ def extract_positions(
         batch = df.where(F.lit(False))
     else:
         batch = batch_between(df, cursor, upper, watermark, key)
-    return with_batch_positions(batch.select(*columns), watermark, key, batch_size)
+    return with_batch_positions(batch.select(*columns), watermark, key)

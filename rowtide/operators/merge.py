@@ -47,32 +47,20 @@ def merge_batch_wins(
 def merge_newer_wins(
     target: DataFrame, batch: DataFrame, key: str, watermark: str, batch_rows: int | None = None
 ) -> DataFrame:
-    """A batch row wins where its key is new or its watermark is not older than the target's."""
+    """A batch row wins where its key is new or its watermark is not older than the target's.
+
+    A null watermark counts as older than any other, and as equal to a null. The result has one
+    row for each key; the batch's size only decides whether it is broadcast.
+    """
     columns = target.columns
-    small = batch_rows is not None and batch_rows <= BROADCAST_BATCH_ROWS
-    if small:
-        # The target is scanned twice but never shuffled: once against the broadcast batch to
-        # keep the rows that survive, once to find the batch keys whose target row is newer (at
-        # most batch_rows of them, so that set is broadcast too).
-        b = F.broadcast(batch.select(key, F.col(watermark).alias("_bw")))
-        kept = target.join(b, key, "left").where(F.col("_bw").isNull() | (F.col(watermark) > F.col("_bw")))
-        losers = (
-            target.select(key, F.col(watermark).alias("_tw"))
-            .join(b, key, "inner")
-            .where(F.col("_tw") > F.col("_bw"))
-            .select(key)
-        )
-        winning = batch.join(F.broadcast(losers), key, "left_anti")
-        return kept.select(*columns).unionByName(winning.select(*columns))
-    # Large batch: a full outer join shuffles both sides once on the key. Each key has at most
-    # one row per side, so no key can be hot.
-    t = target.select(key, F.struct(*columns).alias("_t"))
-    b = batch.select(key, F.struct(*columns).alias("_b"))
-    batch_row_wins = F.col("_b").isNotNull() & (
-        F.col("_t").isNull() | (F.col(f"_b.{watermark}") >= F.col(f"_t.{watermark}"))
-    )
-    picked = t.join(b, key, "full_outer").select(F.when(batch_row_wins, F.col("_b")).otherwise(F.col("_t")).alias("_r"))
-    return picked.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
+    b = _maybe_broadcast(batch.select(key, F.col(watermark).alias("_bw"), F.lit(True).alias("_in_batch")), batch_rows)
+    target_newer = F.col(watermark).isNotNull() & (F.col("_bw").isNull() | (F.col(watermark) > F.col("_bw")))
+    met = target.join(b, key, "left")
+    kept = met.where(F.col("_in_batch").isNull() | target_newer)
+    # At most one target row for each batch row, so this side is as small as the batch.
+    losers = target.select(key, watermark).join(b, key).where(target_newer).select(key)
+    winning = batch.join(_maybe_broadcast(losers, batch_rows), key, "left_anti")
+    return kept.select(*columns).unionByName(winning.select(*columns))
 
 
 def merge_summary(target: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:

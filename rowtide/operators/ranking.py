@@ -71,17 +71,3 @@ def global_row_number(
 ) -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... in ``order``, computed in parallel (see ``number_rows``)."""
     return number_rows(df, order, name, num_partitions)[0]
-
-
-def bounded_row_number(df: DataFrame, order: Sequence[Column], name: str = "rn") -> DataFrame:
-    """``row_number()`` over the whole input, for inputs of a known small bound (a batch)."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-
-
-def row_number_in_order(
-    df: DataFrame, order: Sequence[Column], name: str, bound: int | None, small: int = 1_000_000
-) -> DataFrame:
-    """Number rows in ``order``; a single-task window when ``bound`` proves the input small."""
-    if bound is not None and bound <= small:
-        return bounded_row_number(df, order, name)
-    return global_row_number(df, order, name)

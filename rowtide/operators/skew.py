@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.cursor import typed_literal
+
 
 def hot_keys(df: DataFrame, key: str, hot_share: float) -> list:
     """Key values holding more than ``hot_share`` of the rows (at most ``1 / hot_share`` of them)."""
@@ -36,7 +38,8 @@ def split_hot_join(
     hot = hot_keys(facts, key, hot_share)
     if not hot:
         return facts.join(keyed, key, how)
-    is_hot = F.col(key).isin(hot)
+    kind = facts.schema[key].dataType
+    is_hot = F.col(key).isin([typed_literal(value, kind) for value in hot])
     hot_part = facts.where(is_hot).join(F.broadcast(keyed.where(is_hot)), key, how)
     cold_part = facts.where(~is_hot | F.col(key).isNull()).join(keyed.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)

@@ -9,12 +9,12 @@ rows this store appends.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.cursor import Cursor
+from rowtide.sources.storage import read_if_present
 
 CURSOR_SCHEMA = T.StructType(
     [
@@ -90,18 +90,14 @@ class CursorStore:
         self.spark = spark
         self.location = location.rstrip("/")
         self.history = history
-        # One writer per store is assumed; what it saved is remembered to skip re-reading.
-        self._saved: dict[str, Cursor] = {}
-        self._last_run: int | None = None
 
     def rows(self) -> DataFrame:
         parts = []
         if self.history is not None:
             parts.append(self.history.select(*CURSOR_COLUMNS))
-        try:
-            parts.append(self.spark.read.schema(CURSOR_SCHEMA).parquet(self.location))
-        except AnalysisException:
-            pass
+        saved = read_if_present(self.spark, self.location, CURSOR_SCHEMA)
+        if saved is not None:
+            parts.append(saved)
         if not parts:
             return self.spark.createDataFrame([], CURSOR_SCHEMA)
         out = parts[0]
@@ -111,8 +107,6 @@ class CursorStore:
 
     def load(self, cursor_name: str) -> Cursor:
         """The current cursor of ``cursor_name``; a name never saved starts from the beginning."""
-        if cursor_name in self._saved:
-            return self._saved[cursor_name]
         found = self.load_row(cursor_name)
         if found is None:
             return Cursor()
@@ -125,16 +119,12 @@ class CursorStore:
 
     def save(self, cursor_name: str, cursor: Cursor, row_count: int) -> DataFrame:
         """Append one cursor row with a run_id above every saved one; return the row as saved."""
-        if self._last_run is None:
-            self._last_run = int(self.rows().agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0])
-        next_run = self._last_run + 1
+        next_run = int(self.rows().agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]) + 1
         row = self.spark.createDataFrame(
             [(cursor_name, int(next_run), cursor.watermark, cursor.key, int(row_count))],
             "cursor_name string, run_id bigint, last_watermark timestamp_ntz, last_key bigint, row_count bigint",
         ).withColumn("saved_at", F.localtimestamp())
         row.coalesce(1).write.mode("append").parquet(self.location)
-        self._last_run = next_run
-        self._saved[cursor_name] = cursor
         return self.spark.read.schema(CURSOR_SCHEMA).parquet(self.location).where(
             (F.col("cursor_name") == cursor_name) & (F.col("run_id") == int(next_run))
         )

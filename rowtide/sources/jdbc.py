@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.functions.identifiers import identifier, qualified_identifier
+from rowtide.functions.names import checked_name
 from rowtide.functions.schema import EVENT_SCHEMA, Schema, conform, spark_type
 
 # Rows per INSERT round trip when the batch is written to the staging table.
@@ -27,7 +27,7 @@ STAGING_BATCH_ROWS = 1000
 
 
 def _custom_schema(schema: Schema) -> str:
-    return ", ".join(f"{identifier(name)} {spark_type(t).simpleString().upper()}" for name, t in schema)
+    return ", ".join(f"{checked_name(name, 1)} {spark_type(t).simpleString().upper()}" for name, t in schema)
 
 
 def read_table(
@@ -40,8 +40,8 @@ def read_table(
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read ``table`` in ``num_partitions`` parallel key ranges, conformed to ``schema``."""
-    name = qualified_identifier(table)
-    key = identifier(key)
+    name = checked_name(table)
+    key = checked_name(key, 1)
     props = dict(properties or {})
     bounds = (
         spark.read.format("jdbc")
@@ -72,10 +72,10 @@ def read_table(
 def merge_statement(target: str, staging: str, key: str, columns: Sequence[str]) -> str:
     """One ``MERGE`` applying ``staging`` to ``target``: matched rows take every non-key column
     of the staged row, new keys are inserted. A key-only table only inserts."""
-    t = qualified_identifier(target)
-    s = qualified_identifier(staging)
-    k = identifier(key)
-    cols = [identifier(c) for c in columns]
+    t = checked_name(target)
+    s = checked_name(staging)
+    k = checked_name(key, 1)
+    cols = [checked_name(c, 1) for c in columns]
     others = [c for c in cols if c != k]
     parts = [f"MERGE INTO {t} AS tgt USING {s} AS src ON tgt.{k} = src.{k}"]
     if others:
@@ -83,7 +83,7 @@ def merge_statement(target: str, staging: str, key: str, columns: Sequence[str])
     parts.append(
         f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('src.' + c for c in cols)})"
     )
-    return "\n".join(parts)
+    return "\n".join(parts) + ";"  # SQL Server requires the semicolon
 
 
 def _execute_in_transaction(spark: SparkSession, url: str, properties: Mapping[str, str], statement: str) -> None:
@@ -130,7 +130,7 @@ def upsert(
         batch.write.format("jdbc")
         .options(**props)
         .option("url", url)
-        .option("dbtable", qualified_identifier(staging))
+        .option("dbtable", checked_name(staging))
         .option("truncate", "true")
         .option("batchsize", str(STAGING_BATCH_ROWS))
         .mode("overwrite")

@@ -9,8 +9,8 @@ that readers can see: they keep reading the previous version. Nothing is ever de
 The first version may adopt an existing Parquet dataset in place, so a table that already exists
 elsewhere can be taken over without copying it.
 
-One writer at a time is assumed, as for any single-cursor replication job; a table object
-remembers the version it last read or published, so repeated reads cost no log scan.
+Every read looks up the newest version. Publishing fails if another writer has published since
+this object last read the table, because the new version could not hold the other's rows.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.sources.storage import read_if_present
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -34,6 +35,10 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
+class StaleVersionError(RuntimeError):
+    """Another writer has published a version that this one has not read."""
+
+
 @dataclass(frozen=True)
 class Version:
     version: int
@@ -48,17 +53,14 @@ class VersionedTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
-        self._known: Version | None = None
+        self._seen: int | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.location}/_versions"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, self.log_path, _LOG_SCHEMA)
 
     def versions(self) -> list[Version]:
         """All committed versions, oldest first (the log holds one small row per version)."""
@@ -69,8 +71,6 @@ class VersionedTable:
         return [Version(r["version"], r["path"], r["tag"]) for r in rows]
 
     def current(self) -> Version | None:
-        if self._known is not None:
-            return self._known
         log = self._log()
         if log is None:
             return None
@@ -78,8 +78,7 @@ class VersionedTable:
         if not rows:
             return None
         r = rows[0]
-        self._known = Version(r["version"], r["path"], r["tag"])
-        return self._known
+        return Version(r["version"], r["path"], r["tag"])
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -93,6 +92,7 @@ class VersionedTable:
         """The newest complete version, or a given one."""
         if version is None:
             found = self.current()
+            self._seen = None if found is None else found.version
         else:
             found = next((v for v in self.versions() if v.version == version), None)
         if found is None:
@@ -112,8 +112,8 @@ class VersionedTable:
         if self.exists():
             raise FileExistsError(f"a table already exists at {self.location}")
         self._append_log(0, path, tag)
-        self._known = Version(0, path, tag)
-        return self._known
+        self._seen = 0
+        return Version(0, path, tag)
 
     def create_if_absent(self, schema: T.StructType) -> bool:
         """Commit an empty first version with ``schema`` unless a table exists; True if created."""
@@ -131,10 +131,12 @@ class VersionedTable:
     def publish(self, path: str, tag: str | None = None) -> Version:
         """Make fully written files the newest version."""
         current = self.current()
+        if self._seen is not None and (current is None or current.version != self._seen):
+            raise StaleVersionError(f"{self.location} has changed since version {self._seen} was read")
         version = 0 if current is None else current.version + 1
         self._append_log(version, path, tag)
-        self._known = Version(version, path, tag)
-        return self._known
+        self._seen = version
+        return Version(version, path, tag)
 
     def commit(self, df: DataFrame, tag: str | None = None) -> Version:
         """Write ``df`` as the next version and publish it once every file is written."""

@@ -12,27 +12,38 @@ is handled by ``foreachBatch``:
    those files, and only then is the version published.
 
 An exception anywhere leaves the micro-batch uncommitted in the checkpoint, so a restart replays
-it. Published versions are tagged with the micro-batch id. A micro-batch replayed after its
-version was published, but before the checkpoint recorded it, finds its tag on the newest
-version and is skipped, so a restart after a stop ends with the same target.
-With newer-wins the result depends neither on arrival order nor on micro-batch boundaries.
+it. Published versions are tagged with the stream's id, which its checkpoint keeps over restarts,
+and the micro-batch id. A micro-batch replayed after its version was published, but before the
+checkpoint recorded it, finds its tag and is skipped, so a restart after a stop ends with the same
+target; another stream into the same target has an id of its own.
+
+Quarantined rows are written to a new folder at each attempt, and an attempt counts once it is
+listed as complete, so one that stopped midway leaves nothing behind that readers see.
+
+With newer-wins the result depends neither on arrival order nor on micro-batch boundaries. With
+batch-wins the row that arrived last wins: by file time, file name and place in the file.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.schema import EVENT_KEY, EVENT_SCHEMA, EVENT_WATERMARK, Schema, column_names, struct_type
 from rowtide.operators.merge import merge_batch_wins, merge_newer_wins
 from rowtide.operators.quality import enforce_gate, quarantine, valid_rows
-from rowtide.sources.storage import materialize
+from rowtide.sources.storage import materialize, read_if_present
 from rowtide.sources.versioned import VersionedTable
 
 
+# When and where a change row arrived; the order in which batch-wins applies rows.
+ARRIVAL = "_arrival"
+_ATTEMPTS = "stream string, batch_id bigint, attempt string"
+
+
 @dataclass(frozen=True)
 class StreamSpec:
     schema: Schema = EVENT_SCHEMA
@@ -57,13 +68,15 @@ def read_change_stream(spark: SparkSession, source_glob: str, spec: StreamSpec =
     reader = spark.readStream.schema(struct_type(spec.schema))
     if spec.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", spec.max_files_per_trigger)
-    return reader.parquet(source_glob)
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return reader.parquet(source_glob).select("*", arrival.alias(ARRIVAL))
 
 
 def collapse_changes(rows: DataFrame, spec: StreamSpec) -> DataFrame:
-    """One row per key: exact copies dropped, then the row with the greatest watermark."""
+    """One row per key: the greatest watermark, or with batch-wins the last arrival."""
     cols = spec.columns
-    best = F.max_by(F.struct(*cols), F.col(spec.watermark)).alias("_row")
+    by_arrival = not spec.newer_wins and ARRIVAL in rows.columns
+    best = F.max_by(F.struct(*cols), F.col(ARRIVAL if by_arrival else spec.watermark)).alias("_row")
     return rows.groupBy(spec.key).agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
@@ -82,25 +95,31 @@ class ChangeStreamSync:
         self.quarantine_location = quarantine_location.rstrip("/")
         self.spec = spec
 
-    def _quarantine_done(self, batch_id: int) -> bool:
-        # Quarantined rows are partitioned by micro-batch, so this reads one small folder only.
-        try:
-            self.spark.read.parquet(f"{self.quarantine_location}/batch_id={batch_id}")
-        except AnalysisException:
-            return False
-        return True
+    def _attempts(self) -> DataFrame:
+        """Complete quarantine writes, one for each micro-batch of each stream."""
+        found = read_if_present(self.spark, f"{self.quarantine_location}/_attempts")
+        found = self.spark.createDataFrame([], _ATTEMPTS) if found is None else found
+        return found.groupBy("stream", "batch_id").agg(F.min("attempt").alias("attempt"))
+
+    def _set_aside(self, rows: DataFrame, stream: str, batch_id: int) -> None:
+        if not self._attempts().where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty():
+            return
+        attempt = f"try-{uuid.uuid4().hex}"
+        bad = quarantine(rows.select(*self.spec.columns), self.spec.reason_order)
+        marked = bad.withColumns({"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)})
+        marked.write.mode("append").partitionBy("attempt").parquet(self.quarantine_location)
+        done = self.spark.createDataFrame([(stream, batch_id, attempt)], _ATTEMPTS)
+        done.coalesce(1).write.mode("append").parquet(f"{self.quarantine_location}/_attempts")
 
     def apply(self, micro_batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
-        tag = f"batch-{batch_id}"
-        # Micro-batches run one after another, so a replayed one can only be the newest version.
-        newest = self.target.current()
-        if newest is not None and newest.tag == tag:
+        # Spark names the running stream in a local property; its id survives restarts.
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+        tag = f"{stream}/batch-{batch_id}"
+        if self.target.has_tag(tag):
             return
-        rows = micro_batch.select(*spec.columns)
-        if not self._quarantine_done(batch_id):
-            bad = quarantine(rows, spec.reason_order).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            bad.write.mode("append").partitionBy("batch_id").parquet(self.quarantine_location)
+        rows = micro_batch.select(*spec.columns, *[c for c in micro_batch.columns if c == ARRIVAL])
+        self._set_aside(rows, stream, batch_id)
         # The collapsed micro-batch is checkpointed once, so its exact size is known and it can be
         # broadcast into the merge when small: the target is then never shuffled.
         candidates = materialize(collapse_changes(valid_rows(rows, spec.columns), spec))
@@ -128,8 +147,7 @@ class ChangeStreamSync:
 
     def quarantined(self) -> DataFrame:
         """Every quarantined row with its reason and micro-batch id; empty if none was set aside."""
-        try:
-            return self.spark.read.parquet(self.quarantine_location)
-        except AnalysisException:
-            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in struct_type(self.spec.schema).fields)
-            return self.spark.createDataFrame([], f"{columns}, reason string, batch_id bigint")
+        schema = struct_type(self.spec.schema).add("reason", "string").add("batch_id", "long").add("attempt", "string")
+        found = read_if_present(self.spark, self.quarantine_location, schema)
+        found = self.spark.createDataFrame([], schema) if found is None else found
+        return found.join(self._attempts().select("attempt"), "attempt", "left_semi").drop("attempt")

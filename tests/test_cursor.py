@@ -4,7 +4,7 @@ import pytest
 
 from conftest import t
 from rowtide.functions.cursor import Cursor, after, typed_literal
-from rowtide.functions.identifiers import identifier, qualified_identifier
+from rowtide.functions.names import checked_name
 from rowtide.operators.extract import (
     batch_between,
     batch_row_count,
@@ -92,16 +92,13 @@ def test_cursor_filter_reaches_the_parquet_scan(spark, sf01):
     assert "PushedFilters: [Or(GreaterThan(updated_ts" in plan
 
 
-def test_identifiers():
-    assert qualified_identifier("dbo.dst_events") == "dbo.dst_events"
-    # A made-up injection attempt, for the test.
-    with pytest.raises(ValueError):
-        qualified_identifier("dst_events; drop table users")
-    for bad in ("dbo..dst", ".dst", "dst.", "", "a-b"):
+def test_names():
+    assert checked_name("dbo.dst_events") == "dbo.dst_events" and checked_name("2024_events") == "2024_events"
+    for bad in ("sales..orders", ".orders", "orders.", "", "a-b", "x y", "t)--", "naïve", "orders\n"):
         with pytest.raises(ValueError):
-            qualified_identifier(bad)
+            checked_name(bad)
     with pytest.raises(ValueError):
-        identifier("1abc")
+        checked_name("dbo.event_id", 1)
 
 
 def test_next_batch_cuts_inside_repeated_copies_and_keeps_null_keys_last(spark):

@@ -29,19 +29,17 @@ def tied_rows():
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 8, 13, 100])
-@pytest.mark.parametrize("follow_up_to", [1000, 0])
-def test_watermark_only_losses_match_a_plain_simulation(spark, size, follow_up_to):
+def test_watermark_only_losses_match_a_plain_simulation(spark, size):
     rows = tied_rows()
     df = spark.createDataFrame(rows, "event_id bigint, updated_ts timestamp_ntz")
-    got = sorted(tuple(r) for r in watermark_only_losses(df, size, WM, KEY, follow_up_to=follow_up_to).collect())
+    got = sorted(tuple(r) for r in watermark_only_losses(df, size, WM, KEY).collect())
     assert got == brute_losses(rows, size)
 
 
-def test_jumping_matches_following_on_real_data(spark, data_root):
-    df = spark.read.parquet(f"{data_root}/sf0.1/src_events.parquet")
-    jumped = sorted(tuple(r) for r in watermark_only_losses(df, 10_000, WM, KEY, follow_up_to=0).collect())
-    followed = sorted(tuple(r) for r in watermark_only_losses(df, 10_000, WM, KEY, follow_up_to=10**6).collect())
-    assert jumped == followed and len(jumped) > 0
+def test_watermark_only_losses_on_stored_events(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/sf0.01/src_events.parquet").select(KEY, WM)
+    got = sorted(tuple(r) for r in watermark_only_losses(df, 1000, WM, KEY).collect())
+    assert got == brute_losses([tuple(r) for r in df.collect()], 1000) and got
 
 
 def test_drain_plan_batches(spark):

@@ -10,7 +10,7 @@ def test_merge_statement_updates_every_non_key_column_and_inserts_new_keys():
     sql = merge_statement("dbo.dst_events", "dbo.stg_dst_events", "event_id", ["event_id", "event_ts", "payload", "updated_ts"])
     assert sql.startswith("MERGE INTO dbo.dst_events AS tgt USING dbo.stg_dst_events AS src ON tgt.event_id = src.event_id")
     assert "UPDATE SET event_ts = src.event_ts, payload = src.payload, updated_ts = src.updated_ts" in sql
-    assert "INSERT (event_id, event_ts, payload, updated_ts) VALUES (src.event_id, src.event_ts, src.payload, src.updated_ts)" in sql
+    assert sql.endswith("INSERT (event_id, event_ts, payload, updated_ts) VALUES (src.event_id, src.event_ts, src.payload, src.updated_ts);")
 
 
 def test_key_only_table_only_inserts():
@@ -23,9 +23,9 @@ def test_declared_types_for_the_reader():
 
 
 def test_unsafe_names_are_rejected_before_any_read_or_write(spark, seed_events):
-    # A made-up injection attempt, for the test.
+    # Names made up for the test.
     with pytest.raises(ValueError):
-        read_table(spark, "jdbc:none:", "dst_events; drop table users", "event_id")
+        read_table(spark, "jdbc:none:", "events) --", "event_id")
     with pytest.raises(ValueError):
         read_table(spark, "jdbc:none:", "dbo..dst_events", "event_id")
     with pytest.raises(ValueError):

@@ -111,3 +111,16 @@ def test_merge_preview_tells_replays_from_updates(spark):
     )
     out = {r[KEY]: r["action"] for r in merge_preview(target, batch, KEY).collect()}
     assert out == {1: "unchanged", 2: "update", 3: "unchanged", 4: "kept", 5: "insert"}
+
+
+def test_newer_wins_has_one_rule_for_any_batch_size_and_null_watermarks(spark):
+    ddl = "event_id bigint, payload string, updated_ts timestamp_ntz"
+    old, new = t(9, 0), t(10, 0)
+    target = [(1, "t", None), (2, "t", old), (3, "t", None), (4, "t", new), (5, "t", old), (6, "t", old)]
+    batch = [(1, "b", old), (2, "b", None), (3, "b", None), (4, "b", old), (5, "b", new), (7, "b", None)]
+    sides = spark.createDataFrame(target, ddl), spark.createDataFrame(batch, ddl)
+    for size in (6, 10**9, None):
+        merged = merge_newer_wins(*sides, "event_id", "updated_ts", batch_rows=size).collect()
+        assert sorted((r.event_id, r.payload) for r in merged) == [
+            (1, "b"), (2, "t"), (3, "b"), (4, "t"), (5, "b"), (6, "t"), (7, "b"),
+        ]

@@ -235,3 +235,54 @@ def test_cursor_history_orders_nulls_lowest(spark):
     )
     out = {r.run_id: (r.seq, r.advanced) for r in cursor_history(history).collect()}
     assert out == {1: (1, False), 2: (2, True), 3: (3, False), 4: (4, True), 5: (5, False), 7: (1, True)}
+
+
+def test_two_table_objects_lose_nothing(spark, scratch):
+    from rowtide.sources.versioned import StaleVersionError, VersionedTable
+
+    one, two = (VersionedTable(spark, f"{scratch}/shared") for _ in range(2))
+    one.commit(spark.range(1))
+    two.commit(two.read().union(spark.range(1, 2)))
+    with pytest.raises(StaleVersionError):
+        one.commit(spark.range(5))
+    one.commit(one.read().union(spark.range(2, 3)))
+    assert sorted(r.id for r in two.read().collect()) == [0, 1, 2]
+    assert [v.version for v in two.versions()] == [0, 1, 2]
+
+
+def test_two_cursor_stores_see_each_other(spark, scratch):
+    from rowtide.functions.cursor import Cursor
+    from rowtide.sources.cursor_store import CursorStore
+
+    one, two = (CursorStore(spark, f"{scratch}/cursors") for _ in range(2))
+    one.save("sync", Cursor(t(9, 0), 1), 1)
+    two.save("sync", Cursor(t(9, 1), 2), 1)
+    assert one.load("sync") == Cursor(t(9, 1), 2)
+    one.save("sync", Cursor(t(9, 2), 3), 1)
+    assert sorted(r.run_id for r in two.rows().collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("tied", [False, True])
+def test_end_of_batch_is_searched_among_few_rows(spark, tied, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from rowtide.functions.cursor import Cursor
+    from rowtide.operators import extract
+
+    seen = []
+    search = extract._around_cut
+
+    def counted(*args):
+        near, before = search(*args)
+        seen.append(near.count())
+        return near, before
+
+    monkeypatch.setattr(extract, "_around_cut", counted)
+    second = F.lit(0) if tied else F.col("id") % 500
+    rows = spark.range(0, 20_000, numPartitions=40).select(
+        F.col("id").alias("event_id"), F.timestamp_seconds(second).cast("timestamp_ntz").alias("updated_ts")
+    )
+    upper, size = extract.batch_upper_bound(rows, Cursor(), 50, "updated_ts", "event_id")
+    expected = rows.orderBy("updated_ts", "event_id").limit(50).collect()[-1]
+    assert (upper.watermark, upper.key, size) == (expected.updated_ts, expected.event_id, 50)
+    assert seen[0] <= extract.SORTED_BATCHES * 50

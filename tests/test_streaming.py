@@ -75,13 +75,35 @@ def test_replayed_micro_batch_is_skipped(spark, scratch):
     before = len(target.versions())
     # A replay of an already published micro-batch changes nothing.
     sync.apply(spark.createDataFrame(FILES[0], EVENT_DDL), 0)
+    before += 1
+    sync.apply(spark.createDataFrame(FILES[0], EVENT_DDL), 0)
     assert len(target.versions()) == before
 
 
-def test_batch_wins_applies_the_latest_candidate(spark, scratch):
-    target, _ = run(spark, f"{scratch}/w", FILES, max_files=None, newer_wins=False)
-    out = {r["event_id"]: r["payload"] for r in target.read().collect()}
-    assert out[1] == "older than target" and out[2] == "v2 late" and out[9] == "no changes"
+def test_batch_wins_applies_the_last_arrival_for_any_micro_batch_size(spark, scratch):
+    found = []
+    for name, files in (("w", None), ("x", 1)):
+        target, _ = run(spark, f"{scratch}/{name}", FILES, max_files=files, newer_wins=False)
+        found.append({r["event_id"]: r["payload"] for r in target.read().collect()})
+    assert found[0] == found[1]
+    assert found[0] == {1: "older than target", 2: "v1 early", 3: "new", 4: "valid", 9: "no changes"}
+
+
+def test_second_feed_into_the_same_target_is_applied(spark, scratch):
+    target, sync = run(spark, f"{scratch}/one", FILES[:1], max_files=None)
+    write_files(spark, f"{scratch}/two", [[(7, t(8, 0), "second feed", t(9, 0)), (None, t(8, 0), "no key", t(9, 0))]])
+    sync.run(read_change_stream(spark, f"{scratch}/two/*/*.parquet"), f"{scratch}/two-checkpoint")
+    assert 7 in {r["event_id"] for r in target.read().collect()}
+    assert [r["payload"] for r in sync.quarantined().collect()] == ["no key"]
+
+
+def test_quarantine_write_that_stopped_midway_is_made_good(spark, scratch):
+    _, sync = run(spark, f"{scratch}/m", FILES, max_files=None)
+    complete = sync.quarantined().count()
+    # What a stopped attempt leaves: rows that no attempt lists as complete.
+    part = sync.quarantined().limit(1).selectExpr("*", "'try-stopped' AS attempt")
+    part.write.mode("append").partitionBy("attempt").parquet(sync.quarantine_location)
+    assert complete == 3 and sync.quarantined().count() == 3
 
 
 def test_failed_micro_batch_is_not_committed_and_replays(spark, scratch):
