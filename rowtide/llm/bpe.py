@@ -155,7 +155,7 @@ class Vocabulary:
 
     def decode(self, encoded: list[bytes | None]) -> list[bytes]:
         """The bytes that each text's ids stand for; an id outside the vocabulary is an error."""
-        sizes = np.array([len(ids or b"") // 4 for ids in encoded])
+        sizes = np.array([len(ids or b"") // 4 for ids in encoded], dtype=np.int64)
         doc = np.repeat(np.arange(len(encoded)), sizes)
         ids = np.frombuffer(b"".join(ids or b"" for ids in encoded), dtype="<u4").astype(np.int64)
         if len(ids) and int(ids.max()) >= len(self.ranks):

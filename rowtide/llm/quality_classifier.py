@@ -129,7 +129,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", ma
     sampled = texts.where(_share(docs.count(), max_rows)).withColumn("trusted", F.lit(False))
     trusted = texts.join(good, "doc_id", "left_semi").withColumn("trusted", F.lit(True))
     table = _feature_rows(sampled.unionByName(trusted), text).select("trusted", "features").toArrow()
-    rows = np.array(table["features"].combine_chunks().flatten()).reshape(table.num_rows, -1)
+    rows = np.array(table["features"].combine_chunks().flatten()).reshape(-1, len(BINS) + 1)
     is_trusted = np.array(table["trusted"].to_pylist(), dtype=bool)
     if not is_trusted.any() or is_trusted.all():
         return np.zeros(WIDTH)
