@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest batch, in rows, whose keys are broadcast to every executor during a merge: at 16 bytes
@@ -53,13 +53,26 @@ def merge_newer_wins(
     row for each key; the batch's size only decides whether it is broadcast.
     """
     columns = target.columns
-    b = _maybe_broadcast(batch.select(key, F.col(watermark).alias("_bw"), F.lit(True).alias("_in_batch")), batch_rows)
-    target_newer = F.col(watermark).isNotNull() & (F.col("_bw").isNull() | (F.col(watermark) > F.col("_bw")))
-    met = target.join(b, key, "left")
-    kept = met.where(F.col("_in_batch").isNull() | target_newer)
+
+    def newer(target_time: Column, batch_time: Column) -> Column:
+        return target_time.isNotNull() & (batch_time.isNull() | (target_time > batch_time))
+
+    if batch_rows is None or batch_rows > BROADCAST_BATCH_ROWS:
+        # Both sides are shuffled once on the key, which neither repeats, so no key can be hot.
+        t = target.select(key, F.struct(*columns).alias("_t"))
+        b = batch.select(key, F.struct(*columns).alias("_b"))
+        target_stays = F.col("_b").isNull() | (
+            F.col("_t").isNotNull() & newer(F.col(f"_t.{watermark}"), F.col(f"_b.{watermark}"))
+        )
+        picked = t.join(b, key, "full_outer").select(F.when(target_stays, F.col("_t")).otherwise(F.col("_b")).alias("_r"))
+        return picked.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
+    # The target is scanned twice but never shuffled.
+    b = F.broadcast(batch.select(key, F.col(watermark).alias("_bw"), F.lit(True).alias("_in_batch")))
+    target_newer = newer(F.col(watermark), F.col("_bw"))
+    kept = target.join(b, key, "left").where(F.col("_in_batch").isNull() | target_newer)
     # At most one target row for each batch row, so this side is as small as the batch.
     losers = target.select(key, watermark).join(b, key).where(target_newer).select(key)
-    winning = batch.join(_maybe_broadcast(losers, batch_rows), key, "left_anti")
+    winning = batch.join(F.broadcast(losers), key, "left_anti")
     return kept.select(*columns).unionByName(winning.select(*columns))
 
 
