@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.jobs.common import source
 from rowtide.operators import split
+from rowtide.operators.outcome import client_events, outcome_by_group
 from rowtide.sources.storage import shared_dir
 from rowtide.sources.tables import read_table
 from rowtide.sources.versioned import VersionedTable
@@ -130,6 +132,11 @@ SELECT client_id, client_score, time_zone, split_id, position FROM ({CLIENT_SPLI
 """
 
 
+def split_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the clients of each group did, by event type, to compare contacted with other groups."""
+    return outcome_by_group(split.client_split(clients(spark, tables_dir)), client_events(source(spark, tables_dir)))
+
+
 # The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = (
     "global_rank",
@@ -143,4 +150,5 @@ JOBS = (
     "score_ties",
     "approx_score_quantiles",
     "contact_list",
+    "split_outcome",
 )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.common import KEY, WM, changes, target
 from rowtide.operators import compare, feed
+from rowtide.operators.history import version_history
 
 
 def change_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +64,25 @@ WHERE c.event_ts IS NOT NULL AND c.payload IS NOT NULL AND c.updated_ts IS NOT N
 """
 
 
+def event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every event, which the target overwrites, with the span in which it was valid."""
+    return version_history(target(spark, tables_dir), changes(spark, tables_dir), KEY, WM)
+
+
+EVENT_HISTORY_SQL = """
+WITH v AS (
+  SELECT event_id, event_ts, payload, updated_ts FROM (
+    SELECT *, 0 AS c FROM dst_events
+    UNION ALL
+    SELECT *, 1 FROM event_changes
+    WHERE event_id IS NOT NULL AND event_ts IS NOT NULL AND payload IS NOT NULL AND updated_ts IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY event_id, updated_ts ORDER BY c DESC) = 1)
+SELECT event_id, row_number() OVER w AS version, event_ts, payload, updated_ts AS valid_from,
+       lead(updated_ts) OVER w AS valid_to, lead(updated_ts) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY event_id ORDER BY updated_ts)
+"""
+
+
 # The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = (
     "change_volume_daily",
@@ -70,4 +90,5 @@ JOBS = (
     "change_duplicates",
     "change_hot_keys",
     "late_changes",
+    "event_history",
 )

@@ -8,15 +8,20 @@ shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.cursor import Cursor
 from rowtide.functions.schema import EVENT_SCHEMA, struct_type
 from rowtide.jobs.common import BATCH_SIZE, KEY, SYNC_NAME, WM, cursor_rows, saved_cursor, source
+from rowtide.jobs.common import target as stored_target
 from rowtide.operators.extract import batch_between, batch_upper_bound
 from rowtide.plans.replication import Replicator, ReplicationSpec, open_target
-from rowtide.plans.sinks import upsert_parquet
-from rowtide.sources.cursor_store import CursorStore
+from rowtide.plans.sinks import AppendedTable, upsert
+from rowtide.plans.sweep import sweep_deleted
+from rowtide.sources.cursor_store import CursorStore, latest_cursors
 from rowtide.sources.storage import new_work_dir
 from rowtide.sources.tables import table_path
 from rowtide.sources.versioned import VersionedTable, create_parquet_if_absent
@@ -60,7 +65,7 @@ def upsert_sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     upper, n = batch_upper_bound(rep.source, cursor, BATCH_SIZE, WM, KEY)
     if n:
         staged = rep.stage(batch_between(rep.source, cursor, upper, WM, KEY))
-        upsert_parquet(rep.target, staged, KEY)
+        upsert(rep.target, staged, KEY)
     return rep.target.read()
 
 
@@ -106,6 +111,39 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target.read()
 
 
+def sync_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved sync job drained into a target of its own; all final targets, by cursor name.
+
+    A job that has a cursor continues from the stored target and only appends to it. One without
+    starts an empty versioned table. The control table holds few jobs, and they run in turn.
+    """
+    work = new_work_dir(spark, "sync_all_jobs")
+    history, schema = cursor_rows(spark, tables_dir), struct_type(EVENT_SCHEMA)
+    cursors = CursorStore(spark, f"{work}/cursors", history=history)
+    done = []
+    for number, job in enumerate(latest_cursors(history).orderBy("cursor_name").collect()):
+        spec = ReplicationSpec(batch_size=BATCH_SIZE, cursor_name=job["cursor_name"])
+        if job["last_watermark"] is None:
+            target = open_target(spark, f"{work}/target-{number}", spec)
+            target.create_if_absent(schema)
+        else:
+            target = AppendedTable(spark, f"{work}/target-{number}", schema, KEY, stored_target(spark, tables_dir))
+        staging = open_target(spark, f"{work}/staging-{number}", spec)
+        Replicator(spark, source(spark, tables_dir), target, staging, cursors, spec).drain()
+        done.append(target.read().select(F.lit(job["cursor_name"]).alias("cursor_name"), *schema.names))
+    if not done:
+        return spark.createDataFrame([], schema).select(F.lit("").alias("cursor_name"), "*")
+    return reduce(DataFrame.unionByName, done)
+
+
+def sweep_deleted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events deleted at the source moved from the target to an archive; the target afterwards."""
+    rep = replicator(spark, tables_dir, "sweep_deleted_events")
+    archive = open_target(spark, f"{new_work_dir(spark, 'deleted_events')}/archive")
+    sweep_deleted(rep.target, rep.source, archive, KEY)
+    return rep.target.read()
+
+
 def _stream(spark: SparkSession, tables_dir: str, label: str, newer_wins: bool) -> DataFrame:
     work = new_work_dir(spark, label)
     spec = StreamSpec(newer_wins=newer_wins)
@@ -149,6 +187,17 @@ UPSERT_SINK_PARQUET_SQL = INCREMENTAL_STEP_SQL
 SYNC_DRAIN_SQL = f"WITH {_BACKLOG_CTE}{_BATCH_WINS}"
 BACKFILL_LOAD_SQL = SYNC_DRAIN_SQL
 INITIAL_LOAD_SQL = "SELECT * FROM src_events"
+SYNC_ALL_JOBS_SQL = """
+WITH j AS (SELECT cursor_name, last_watermark AS w, last_key AS k FROM sync_cursors
+           QUALIFY row_number() OVER (PARTITION BY cursor_name ORDER BY run_id DESC) = 1),
+b AS (SELECT j.cursor_name, s.* FROM src_events s, j
+      WHERE j.w IS NULL OR s.updated_ts > j.w OR (s.updated_ts = j.w AND s.event_id > j.k))
+SELECT j.cursor_name, d.* FROM j, dst_events d WHERE j.w IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM b WHERE b.cursor_name = j.cursor_name AND b.event_id = d.event_id)
+UNION ALL
+SELECT * FROM b
+"""
+SWEEP_DELETED_EVENTS_SQL = "SELECT * FROM dst_events WHERE event_id IN (SELECT event_id FROM src_events)"
 SYNC_STREAM_SQL = """
 WITH l AS (
   SELECT DISTINCT event_id, event_ts, payload, updated_ts FROM (
@@ -173,6 +222,8 @@ JOBS = (
     "sync_drain",
     "backfill_load",
     "initial_load",
+    "sync_all_jobs",
+    "sweep_deleted_events",
     "sync_stream",
     "sync_stream_batch_wins",
 )

@@ -7,14 +7,10 @@ the backlog: row ``rn`` belongs to batch ``(rn - 1) div batch_size + 1``.
 A **watermark-only drain** saves only the greatest watermark of each batch and restarts strictly
 after it. When a batch ends inside a tie of equal watermarks, the rest of the tie is never read.
 Where each batch starts depends on where the previous one ended, so the batches form a chain.
-``watermark_only_losses`` finds it in one of two exact ways:
-
-* few batches: it follows the chain batch by batch, one top-k over the two cursor columns each;
-* many batches: it numbers the rows once and turns "the batch that starts at rank s" into a
-  jump table ``next(s)`` over watermark groups. It then doubles the jumps
-  (``next``, ``next∘next``, ...), so the whole chain is known after about log2(batches)
-  rounds of joins instead of one pass per batch. Every round is checkpointed, so lineage stays
-  short.
+``watermark_only_losses`` numbers the rows once and turns "the batch that starts at rank s" into a
+jump table ``next(s)`` over watermark groups. It then doubles the jumps (``next``, ``next∘next``,
+...), so the whole chain is known after about log2(batches) rounds of joins instead of one pass per
+batch. Every round is checkpointed, so lineage stays short.
 """
 
 from __future__ import annotations

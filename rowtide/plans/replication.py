@@ -1,16 +1,16 @@
-"""Incremental replication of a keyed, mutable table into a versioned Parquet target.
+"""Incremental replication of a keyed, mutable table into a target (see ``rowtide.plans.sinks``).
 
 One **step** reads the next bounded batch after the saved cursor, stages it once, validates it,
 merges it into the target (the batch wins) and returns the new cursor and the row count. A
 **gated run** is a step followed by the quality gate over the whole target, and the cursor is
-saved only when the gate passes. A **drain** repeats gated runs until one loads nothing. A
+saved only when the gate passes. A **drain** writes the backlog once, split into batches, and
+loads each as a gated run, until nothing is left. A
 **backfill** moves everything between the saved cursor and the source's current highest cursor
 in one merge.
 
 Failure behaviour. The batch is staged before anything else uses it, and the merge, the new
 cursor and the row count are all derived from that staged copy, so a source that changes while
-the step runs cannot make the cursor pass rows that were never written. The merged target is a
-new version that readers see only once it is completely written. The cursor is appended only
+the step runs cannot make the cursor pass rows that were never written. The cursor is appended only
 after the gate passes, so any failure leaves the saved cursor where it was, and re-running from
 it converges because the merge is idempotent.
 """
@@ -18,16 +18,19 @@ it converges because the merge is idempotent.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.functions.cursor import Cursor
+from rowtide.functions.cursor import Cursor, cursor_order, select_after
 from rowtide.functions.schema import EVENT_KEY, EVENT_SCHEMA, EVENT_WATERMARK, Schema, column_names, conform, struct_type
 from rowtide.operators.extract import batch_between, batch_upper_bound, max_cursor
-from rowtide.operators.merge import merge_batch_wins
 from rowtide.operators.quality import enforce_constraints, enforce_gate
+from rowtide.operators.ranking import number_rows
+from rowtide.plans.sinks import Target
 from rowtide.sources.cursor_store import CursorStore
-from rowtide.sources.versioned import Version, VersionedTable
+from rowtide.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -49,11 +52,11 @@ class ReplicationSpec:
 
 @dataclass(frozen=True)
 class StepResult:
-    """The cursor after a step, the rows it extracted and the target version it wrote."""
+    """The cursor after a step, the rows it extracted and, if the target has versions, the new one."""
 
     cursor: Cursor
     row_count: int
-    version: Version | None
+    version: Any = None
 
 
 class Replicator:
@@ -67,7 +70,7 @@ class Replicator:
         self,
         spark: SparkSession,
         source: DataFrame,
-        target: VersionedTable,
+        target: Target,
         staging: VersionedTable,
         cursors: CursorStore,
         spec: ReplicationSpec = ReplicationSpec(),
@@ -91,6 +94,9 @@ class Replicator:
         path = self.staging.write_files(batch.select(*self.spec.columns))
         if publish:
             self.staging.publish(path)
+        return self._staged(path)
+
+    def _staged(self, path: str) -> DataFrame:
         return self.spark.read.schema(struct_type(self.spec.schema)).parquet(path)
 
     def merge_staged(self, staged: DataFrame) -> StepResult:
@@ -99,24 +105,22 @@ class Replicator:
         report = enforce_constraints(staged, spec.columns, spec.key, spec.watermark)
         rows = int(report["rows"])
         if rows == 0:
-            return StepResult(Cursor(), 0, None)
+            return StepResult(Cursor(), 0)
         new_cursor = Cursor(report["last_watermark"], report["last_key"])
-        merged = merge_batch_wins(self.target.read(), staged, spec.key, batch_rows=rows)
-        version = self.target.commit(merged)
-        return StepResult(new_cursor, rows, version)
+        return StepResult(new_cursor, rows, self.target.upsert(staged, spec.key, rows))
 
     def step(self, cursor: Cursor) -> StepResult:
         """Extract the next batch after ``cursor`` and upsert it; an empty batch writes nothing."""
         spec = self.spec
         upper, n = batch_upper_bound(self.source, cursor, spec.batch_size, spec.watermark, spec.key, spec.day_column)
         if n == 0:
-            return StepResult(cursor, 0, None)
+            return StepResult(cursor, 0)
         staged = self.stage(
             batch_between(self.source, cursor, upper, spec.watermark, spec.key, spec.day_column), publish=False
         )
         result = self.merge_staged(staged)
         if result.row_count == 0:
-            return StepResult(cursor, 0, None)
+            return StepResult(cursor, 0)
         return result
 
     # -- gated runs ---------------------------------------------------------------------------
@@ -130,20 +134,42 @@ class Replicator:
 
         After an empty batch the old cursor is saved again with row count 0.
         """
-        cursor = self.cursors.load(self.spec.cursor_name)
-        result = self.step(cursor)
+        return self._settle(self.step(self.cursors.load(self.spec.cursor_name)))
+
+    def _settle(self, result: StepResult) -> tuple[StepResult, DataFrame]:
         self.gate()
-        saved = self.cursors.save(self.spec.cursor_name, result.cursor, result.row_count)
-        return result, saved
+        return result, self.cursors.save(self.spec.cursor_name, result.cursor, result.row_count)
+
+    def _stage_backlog(self, cursor: Cursor, max_batches: int | None) -> list[str]:
+        """Write the rows after ``cursor`` once; the folders of their batches, in order."""
+        spec = self.spec
+        backlog = select_after(self.source, cursor, spec.watermark, spec.key, spec.day_column).select(*spec.columns)
+        numbered, total = number_rows(backlog, cursor_order(spec.watermark, spec.key), "_rn")
+        batches = -(-total // spec.batch_size)
+        if max_batches is not None and max_batches < batches:
+            batches = max_batches
+            numbered = numbered.where(F.col("_rn") <= batches * spec.batch_size)
+        if not batches:
+            return []
+        batch = F.floor((F.col("_rn") - 1) / spec.batch_size).cast("long")
+        path = self.staging.write_files(numbered.select(*spec.columns, batch.alias("_batch")), partition_by="_batch")
+        return [f"{path}/_batch={number}" for number in range(batches)]
 
     def drain(self, max_runs: int | None = None) -> list[StepResult]:
-        """Gated runs one after another until a run loads nothing."""
+        """Gated runs one after another until a run loads nothing.
+
+        The source is read for the whole backlog at once and not for each batch. Rows that change
+        meanwhile make up the next backlog. A drain that stops resumes after its last saved batch.
+        """
         results = []
         while max_runs is None or len(results) < max_runs:
-            result, _ = self.gated_run()
-            results.append(result)
-            if result.row_count == 0:
+            cursor = self.cursors.load(self.spec.cursor_name)
+            paths = self._stage_backlog(cursor, None if max_runs is None else max_runs - len(results))
+            if not paths:
+                results.append(self._settle(StepResult(cursor, 0))[0])
                 break
+            for path in paths:
+                results.append(self._settle(self.merge_staged(self._staged(path)))[0])
         return results
 
     def backfill(self) -> StepResult:
@@ -157,12 +183,12 @@ class Replicator:
         lower = self.cursors.load(spec.cursor_name)
         upper = max_cursor(self.source, spec.watermark, spec.key)
         if upper.watermark is None:
-            result = StepResult(lower, 0, None)
+            result = StepResult(lower, 0)
         else:
             staged = self.stage(batch_between(self.source, lower, upper, spec.watermark, spec.key, spec.day_column))
             merged = self.merge_staged(staged)
             # Everything up to the fixed upper cursor has been considered, so that is the cursor.
-            result = StepResult(upper, merged.row_count, merged.version) if merged.row_count else StepResult(lower, 0, None)
+            result = StepResult(upper, merged.row_count, merged.version) if merged.row_count else StepResult(lower, 0)
         self.gate()
         self.cursors.save(spec.cursor_name, result.cursor, result.row_count)
         return result

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.operators.merge import merge_batch_wins
 from rowtide.sources.storage import read_if_present
 
 _LOG_SCHEMA = T.StructType(
@@ -122,10 +123,10 @@ class VersionedTable:
         self.commit(self.spark.createDataFrame([], schema), tag="created")
         return True
 
-    def write_files(self, df: DataFrame) -> str:
+    def write_files(self, df: DataFrame, partition_by: str | None = None) -> str:
         """Write ``df`` as the files of a future version; readers do not see it yet."""
         path = f"{self.location}/v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return path
 
     def publish(self, path: str, tag: str | None = None) -> Version:
@@ -142,6 +143,10 @@ class VersionedTable:
         """Write ``df`` as the next version and publish it once every file is written."""
         return self.publish(self.write_files(df), tag)
 
+    def upsert(self, batch: DataFrame, key: str, rows: int) -> Version:
+        """Merge a validated batch of ``rows`` rows, the batch winning, into a new version."""
+        return self.commit(merge_batch_wins(self.read(), batch, key, batch_rows=rows))
+
 
 def create_parquet_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Create an empty typed Parquet table at ``path`` unless something is already there.

@@ -1,6 +1,8 @@
 """Every job against its plain-SQL statement (run in DuckDB), and the rest against brute force."""
 
 import datetime as dt
+import json
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -24,6 +26,7 @@ WITH_SQL = [
     (clients, "score_ties"), (clients, "contact_list"),
     (sync, "create_if_absent"), (sync, "stage_batch"), (sync, "incremental_step"), (sync, "upsert_sink_parquet"),
     (sync, "sync_drain"), (sync, "backfill_load"), (sync, "initial_load"), (sync, "sync_stream"),
+    (sync, "sync_all_jobs"), (sync, "sweep_deleted_events"), (feed, "event_history"),
 ]
 
 
@@ -130,6 +133,23 @@ def test_extract_changes_composite_matches_brute_force(spark, sf01, con):
     assert sorted((tuple(r) for r in got), key=key) == sorted(ok[:10_000], key=key)
 
 
+def test_split_outcome_matches_brute_force(spark, sf01, con):
+    group = {r.client_id: (r.split_id, r.is_contact) for r in clients.client_split(spark, sf01).collect()}
+    sizes, rows, active = Counter(group.values()), Counter(), defaultdict(set)
+    for (payload,) in con.execute("SELECT payload FROM src_events").fetchall():
+        try:
+            body = json.loads(payload)
+        except ValueError:
+            continue
+        client = body.get("client_id") if isinstance(body, dict) else None
+        if type(client) is int and client in group:
+            kind = body.get("type") if isinstance(body.get("type"), str) else None
+            rows[*group[client], kind] += 1
+            active[*group[client], kind].add(client)
+    want = {(*k, n, len(active[k]), sizes[k[:2]], n / sizes[k[:2]]) for k, n in rows.items()}
+    assert rows and {tuple(r) for r in clients.split_outcome(spark, sf01).collect()} == want
+
+
 def test_schema_check_reports_declared_types(spark, sf01):
     out = {(r.table_name, r.column_name): (r.ordinal, r.found_type, r.ok) for r in extraction.schema_check(spark, sf01).collect()}
     assert out[("src_events", "event_id")] == (1, "bigint", True)
@@ -164,7 +184,7 @@ def test_command_line_lists_every_job():
     from rowtide.__main__ import available_jobs
 
     jobs = available_jobs()
-    assert len(jobs) == 61 and "client_split" in jobs and "sync_stream" in jobs
+    assert len(jobs) == 65 and "client_split" in jobs and "sync_stream" in jobs
     assert all(callable(f) for f in jobs.values())
 
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from conftest import EVENT_DDL, SEED_EVENTS, t
@@ -8,6 +9,8 @@ from rowtide.functions.cursor import Cursor
 from rowtide.functions.schema import EVENT_SCHEMA, struct_type
 from rowtide.operators.quality import ConstraintError, QualityGateError
 from rowtide.plans.replication import Replicator, ReplicationSpec, open_target
+from rowtide.plans.sinks import AppendedTable, CatalogTable, upsert
+from rowtide.plans.sweep import sweep_deleted
 from rowtide.sources.cursor_store import CursorStore
 from rowtide.sources.versioned import VersionedTable, create_parquet_if_absent
 
@@ -175,20 +178,72 @@ def test_day_partitioned_source_prunes_days_before_the_cursor(spark, scratch):
 
 
 def test_catalog_merge_needs_a_table_with_row_level_changes(spark, seed_events):
-    from rowtide.plans.sinks import upsert_table
-
     # A made-up injection attempt, for the test.
     with pytest.raises(ValueError):
-        upsert_table(seed_events, "dst; drop table users", "event_id")
-    assert upsert_table(seed_events.limit(0), "dbo.dst_events", "event_id") == 0
+        upsert(CatalogTable(spark, "dst; drop table users"), seed_events, KEY)
+    assert upsert(CatalogTable(spark, "dbo.dst_events"), seed_events.limit(0), KEY) == 0
     spark.sql("DROP TABLE IF EXISTS rowtide_plain_target")
     seed_events.limit(0).write.format("parquet").saveAsTable("rowtide_plain_target")
     try:
         # Plain Parquet catalog tables cannot merge rows in place, so Spark refuses the merge.
-        with pytest.raises(Exception):
-            upsert_table(seed_events, "rowtide_plain_target", "event_id")
+        with pytest.raises(UnsupportedOperationException, match="MERGE INTO TABLE"):
+            upsert(CatalogTable(spark, "rowtide_plain_target"), seed_events, KEY)
     finally:
-        spark.sql("DROP TABLE IF EXISTS rowtide_plain_target")
+        spark.sql("DROP TABLE rowtide_plain_target")
+
+
+class InMemory:
+    """A keyed store that is no file at all."""
+
+    def __init__(self, spark):
+        self.spark, self.rows = spark, {}
+
+    def read(self):
+        return self.spark.createDataFrame(list(self.rows.values()), EVENT_DDL)
+
+    def upsert(self, batch, key, rows):
+        self.rows.update({r[key]: tuple(r) for r in batch.collect()})
+
+
+@pytest.mark.parametrize("kind", ["memory", "appended"])
+@pytest.mark.parametrize("way", ["gated_run", "drain", "backfill"])
+def test_any_keyed_store_can_be_loaded(spark, seed_events, scratch, kind, way):
+    schema = struct_type(EVENT_SCHEMA)
+    store = InMemory(spark) if kind == "memory" else AppendedTable(spark, f"{scratch}/added", schema, KEY)
+    spec = ReplicationSpec(batch_size=5 if way == "gated_run" else 2)
+    cursors = CursorStore(spark, f"{scratch}/cursors")
+    rep = Replicator(spark, seed_events, store, open_target(spark, f"{scratch}/staging", spec), cursors, spec)
+    getattr(rep, way)()
+    assert rows(store.read()) == sorted(SEED_EVENTS)
+    assert cursors.load("events_sync") == Cursor(t(9, 40), 5)
+
+
+def test_appended_table_takes_the_last_upsert_and_keeps_the_rest(spark, seed_events, scratch):
+    table = AppendedTable(spark, f"{scratch}/added", struct_type(EVENT_SCHEMA), KEY, seed_events)
+    older = [(2, t(1, 0), "older but later", t(1, 0)), (9, t(1, 0), "", t(1, 0))]
+    for payload in ("first", "older but later"):
+        upsert(table, spark.createDataFrame([(2, t(1, 0), payload, t(1, 0)), older[1]], EVENT_DDL), KEY)
+    assert rows(table.read()) == sorted([r for r in SEED_EVENTS if r[0] != 2] + older)
+
+
+def test_drain_reads_the_source_as_often_for_many_batches_as_for_few(spark, seed_events, scratch, monkeypatch):
+    planned = []
+    stage = Replicator._stage_backlog
+    monkeypatch.setattr(Replicator, "_stage_backlog", lambda self, *a: planned.append(a) or stage(self, *a))
+    monkeypatch.setattr(Replicator, "step", None)
+    for size, batches in ((1, 5), (3, 2)):
+        planned.clear()
+        results = make(spark, f"{scratch}/{size}", seed_events, batch_size=size).drain()
+        assert len(planned) == 2 and len(results) == batches + 1
+
+
+def test_sweep_moves_deleted_rows_once(spark, seed_events, scratch):
+    target, archive = open_target(spark, f"{scratch}/t"), open_target(spark, f"{scratch}/a")
+    target.commit(seed_events)
+    source = seed_events.where("event_id <> 2")
+    assert [sweep_deleted(target, source, archive, KEY) for _ in range(2)] == [1, 0]
+    assert rows(target.read()) == sorted(r for r in SEED_EVENTS if r[0] != 2)
+    assert rows(archive.read()) == [SEED_EVENTS[1]]
 
 
 def test_drain_stopped_and_restarted_from_storage_ends_the_same(spark, scratch):
