@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.cursor import Cursor, cursor_order
-from rowtide.operators.extract import batch_upper_bound
+from rowtide.functions.cursor import cursor_order
 from rowtide.operators.ranking import number_rows
 from rowtide.operators.skew import split_hot_join
 from rowtide.sources.storage import materialize
