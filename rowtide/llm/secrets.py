@@ -3,8 +3,9 @@
 Three patterns find secrets that stand on their own: assignments to a secret's name, access
 identifiers and long hexadecimal strings. Other strings are weak candidates: a random-looking
 token, or a service's host or address. Multipart linking reports them only when complementary
-parts co-occur: an access identifier, a token and an endpoint that lie within ``reach`` characters
-of each other make a credential, and then the token and the endpoint are reported as well.
+parts co-occur within ``reach`` characters: an access identifier and a token make a credential, so
+the token is reported; an endpoint is reported only near both. A token that consists of little more
+than the identifier, such as ``aws_access_key_id=AKIA...``, needs an endpoint as well.
 
 The link is an interval join inside each text. Parts are placed in bins of ``reach`` characters,
 and each weak candidate is joined with the first and last position of the other kinds in its own
@@ -39,17 +40,19 @@ class Pattern:
     least: int = 1
 
 
+ACCESS = r"AKIA[A-Z0-9]{12,}"
+KEY_LEAST = 32
 # Kinds that stand on their own, in the order in which spans that start together are listed.
 # A run of characters is matched whole or not at all, so its least length may stand in the pattern;
 # a short assignment uses up its text instead, and is dropped after matching.
 BASE = (
     Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    Pattern("access", r"AKIA[A-Z0-9]{12,}"),
+    Pattern("access", ACCESS),
     Pattern("hex", r"[0-9a-f]{32,}"),
 )
 # Parts that are weak on their own: long tokens with a digit, and addresses of services.
 WEAK = (
-    Pattern("key", r"(?=[A-Za-z+/=_]*[0-9])[A-Za-z0-9+/=_]{32,}"),
+    Pattern("key", r"(?=[A-Za-z+/=_]*[0-9])[A-Za-z0-9+/=_]{%d,}" % KEY_LEAST),
     Pattern("endpoint", r"[a-z][a-z0-9+]*://[A-Za-z0-9.:@_-]+|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b"),
 )
 KINDS = [p.kind for p in BASE + WEAK]
@@ -58,6 +61,11 @@ REACH = 400
 SPAN = "struct<start:int,end:int,kind:string>"
 
 
+def _is_key(token: Column) -> Column:
+    """Whether a token is long enough for a key without the access identifiers in it."""
+    return F.length(F.regexp_replace(token, ACCESS, "")) >= KEY_LEAST
+
+
 def _matches(text: Column, pattern: Pattern) -> Column:
     """The text before each match, the match and what its length is judged by, all as lengths."""
     found = F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(0))
@@ -69,6 +77,7 @@ def _matches(text: Column, pattern: Pattern) -> Column:
             F.transform(before, F.length).alias("before"),
             F.transform(found, F.length).alias("size"),
             F.transform(judged, lambda x: F.length(x) >= pattern.least).alias("long_enough"),
+            F.transform(found, _is_key if pattern.kind == "key" else lambda x: F.lit(False)).alias("is_key"),
         ).alias("matches"),
     )
 
@@ -78,7 +87,7 @@ def _text_key(text: Column) -> Column:
 
 
 def _all_spans(docs: DataFrame, text: str) -> DataFrame:
-    """Every match in every different text: text_key, kind, start, end."""
+    """Every match in every different text: text_key, kind, start, end, is_key."""
     content = F.coalesce(F.col(text), F.lit(""))
     with_access = F.when(F.contains(content, F.lit("AKIA")), content).otherwise("")
     kinds = F.array(*[_matches(content, p) for p in BASE], *[_matches(with_access, p) for p in WEAK])
@@ -88,12 +97,12 @@ def _all_spans(docs: DataFrame, text: str) -> DataFrame:
     so_far = Window.partitionBy("text_key", "kind").orderBy("i")
     end = F.sum(F.col("m.before") + F.col("m.size")).over(so_far).cast("int")
     return each.withColumn("end", end).where("m.long_enough").select(
-        "text_key", "kind", (F.col("end") - F.col("m.size")).alias("start"), "end"
+        "text_key", "kind", (F.col("end") - F.col("m.size")).alias("start"), "end", "m.is_key"
     )
 
 
 def _linked(spans: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that lie within ``reach`` of both other parts of a credential."""
+    """The keys within ``reach`` of an access identifier, and weak parts near both other parts."""
     parts = spans.where(F.col("kind").isin(PARTS)).withColumn("bin", F.floor(F.col("start") / reach))
     near = parts.groupBy("text_key", "bin", F.col("kind").alias("other")).agg(
         F.min("start").alias("first"), F.max("start").alias("last")
@@ -103,14 +112,16 @@ def _linked(spans: DataFrame, reach: int) -> DataFrame:
     )
     distance = F.least(F.abs(F.col("first") - F.col("start")), F.abs(F.col("last") - F.col("start")))
     joined = weak.join(near, ["text_key", "bin"]).where((F.col("other") != F.col("kind")) & (distance <= reach))
-    found = joined.groupBy("text_key", "kind", "start", "end").agg(F.count_distinct("other").alias("others"))
-    return found.where(F.col("others") == len(PARTS) - 1).drop("others")
+    found = joined.groupBy("text_key", "kind", "start", "end").agg(
+        F.count_distinct("other").alias("others"), F.bool_or(F.col("is_key") & (F.col("other") == "access")).alias("paired")
+    )
+    return found.where(F.col("paired") | (F.col("others") == len(PARTS) - 1)).drop("others", "paired")
 
 
 def secret_spans(docs: DataFrame, text: str = "text", reach: int = REACH) -> DataFrame:
     """For each different text with secrets: ``text_key`` (SHA-256) and ``spans`` in text order."""
     spans = _all_spans(docs, text)
-    base = spans.where(F.col("kind").isin([p.kind for p in BASE]))
+    base = spans.where(F.col("kind").isin([p.kind for p in BASE])).drop("is_key")
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     # What a base pattern has found at the very same place needs no second report.
     added = _linked(spans, reach).join(base.select("text_key", "start", "end"), ["text_key", "start", "end"], "left_anti")

@@ -150,6 +150,28 @@ def test_secrets_match_a_plain_search_and_weak_parts_need_company(spark, odd):
     assert secrets.scan_secrets(odd).count() == 8 and secrets.scan_secrets(odd.limit(0)).count() == 0
 
 
+def test_a_key_is_found_by_its_access_identifier_alone(spark):
+    key = "wJ4l+XUtn/" * 4
+    texts = [
+        f"[default]\naws_access_key_id = {KEY_ID}\naws_secret_access_key = {key}\n",
+        f"aws_access_key_id={KEY_ID}\naws_secret_access_key={key}\n",
+        f"aws_access_key_id={KEY_ID}\n",
+        f"{KEY_ID}/{key}",
+        f"{KEY_ID} at https://store.example.com/x",
+        f"aws_secret_access_key = {key}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.scan_secrets(docs, keep_text=True).select("doc_id", secrets.redact(F.col("text"), F.col("spans")).alias("t"))
+    assert {r.doc_id: r.t for r in found.collect()} == {
+        0: "[default]\naws_access_key_id = [secret]\naws_secret_access_key = [secret]\n",
+        1: "aws_access_key_id=[secret]\n[secret]\n",
+        2: "aws_access_key_id=[secret]\n",
+        3: "[secret]",
+        4: "[secret] at https://store.example.com/x",
+        5: texts[5],
+    }
+
+
 def test_near_duplicates_match_brute_force(spark, odd):
     base = [prose(i, 120).split() for i in range(12)]
     texts = {}
