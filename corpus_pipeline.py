@@ -16,7 +16,7 @@ from rowtide.llm.packing import pack_documents
 from rowtide.llm.quality_classifier import fit_quality_model, score_quality
 from rowtide.llm.secrets import redact, scan_secrets
 from rowtide.llm.toxicity import fit_toxicity_model, score_toxicity
-from rowtide.sources.storage import new_work_dir
+from rowtide.sources.storage import materialize, new_work_dir
 from rowtide.sources.tables import read_table
 
 
@@ -33,9 +33,22 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, and all documents without copies."""
-    copies = near_duplicates(docs.select("doc_id", "text")).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near copies, and all documents without copies.
+
+    Ids may be missing or repeated, so a document is known by its id and text together. Rows equal
+    in both are one document; of a group, the smallest id is kept, and a missing one only if no
+    other has an id.
+    """
+    document = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_document", document)
+    found = near_duplicates(keyed.select("_document", "text"), key="_document")
+    rows = found.groupBy("_document").agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    special = materialize(rows.where("NOT kept OR n > 1"))
+    out = keyed.join(special, "_document", "left_anti")
+    repeated = special.where("kept").select("_document")
+    if not repeated.isEmpty():
+        out = out.unionByName(keyed.join(repeated, "_document", "left_semi").dropDuplicates(["_document"]))
+    return out.select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -67,6 +67,24 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcde"}
+    near = texts["a"] + " more"
+    rows = [
+        (1, texts["a"]), (1, texts["a"]), (2, near), (None, near),  # one group, a repeated row in it
+        (None, texts["b"]), (None, texts["b"]), (None, texts["b"] + " more"),  # no ids at all
+        (2, texts["c"]), (2, texts["d"]),  # an id shared by different documents
+        (7, texts["e"]), (8, None), (9, ""),
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    without_id = [t for i, t in kept if i is None]
+    assert len(without_id) == 1 and without_id[0].startswith(texts["b"])
+    assert sorted((i, t or "") for i, t in kept if i is not None) == sorted(
+        [(1, texts["a"]), (2, texts["c"]), (2, texts["d"]), (7, texts["e"]), (8, ""), (9, "")]
+    )
+
+
 def test_pipeline_stages_keep_the_columns_and_drop_what_they_reject(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
