@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by an epsilon grid order join.
 
-Vectors of the same label are linked when their cosine is at least ``cosine``, which for unit
+Vectors of the same label and length are linked when their cosine is at least ``cosine``, which for unit
 vectors means a distance of at most ``eps = sqrt(2 - 2 * cosine)``. The vectors are projected on
 their leading principal dimensions, where distances can only shrink, and sorted by the cells of a
 grid of width ``eps`` there. The sorted sequence is cut into blocks of at most ``BLOCK`` vectors,
@@ -13,8 +13,8 @@ count through their number. A block pair returns how many partners each vector h
 span its groups, not every pair.
 
 Defined cases: rows without an id are left out; vectors that are null, zero or hold a null or a
-non-finite component, vectors shorter than the table's longest, and rows without a label are linked
-with nothing; other columns are dropped.
+non-finite component, and rows without a label are linked with nothing; vectors of different lengths
+are never linked, and each length is joined on its own; other columns are dropped.
 """
 
 from __future__ import annotations
@@ -226,19 +226,19 @@ def link_embeddings(
     ).where(F.col("id").isNotNull())
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)) & F.col("label").isNotNull()
-    length = rows.where(usable).agg(F.max(F.size("vector"))).first()[0]
-    usable = usable & F.coalesce(F.size("vector") == F.lit(length), F.lit(False))
     good = rows.where(usable)
     same = ["label", "vector"]
-    ids = rows.select("id")
-    if length is None:
-        return ids.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     distinct = materialize(good.groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
     eps = float(np.sqrt(2 - 2 * cosine))
     packed = distinct.select(F.col("first").alias("id"), "label", "copies", "vector")
-    axes = principal_axes(packed, length, min(DIMENSIONS, length))
-    blocks = materialize(_blocks(packed, axes, eps))
-    joined = materialize(_join_blocks(blocks, axes, eps, cosine))
+    joined = vectors.sparkSession.createDataFrame([], "id long, links long, other long")
+    # A vector that is the only one of its label and length has nothing to be compared with.
+    sizes = distinct.groupBy("label", F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    for (length,) in sizes.where("n > 1").select("length").distinct().sort("length").collect():
+        equally_long = packed.where(F.size("vector") == length)
+        axes = principal_axes(equally_long, length, min(DIMENSIONS, length))
+        blocks = materialize(_blocks(equally_long, axes, eps))
+        joined = joined.unionByName(materialize(_join_blocks(blocks, axes, eps, cosine)))
     counts = joined.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
     member = good.join(distinct, same).select("id", "first", "copies")
     groups = connected_components(

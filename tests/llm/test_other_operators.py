@@ -62,6 +62,16 @@ def test_embedding_links_match_brute_force(spark):
     assert embedding_join.link_embeddings(df.limit(0)).count() == 0
 
 
+def test_embeddings_of_every_length_are_linked(spark):
+    short, long = [1.0, 2.0, 3.0], [3.0, 1.0, 2.0, 5.0, 4.0]
+    rows = [(1, short), (2, [1.0, 2.0, 3.01]), (3, [*short, 0.0]), (4, long), (5, [3.0, 1.0, 2.0, 5.0, 4.01]), (6, long), (7, [1.0] * 9)]
+    df = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_join.link_embeddings(df).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
+    alone = embedding_join.link_embeddings(df.where("vec_id IN (3, 7)")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in alone} == {(3, 0, 3, True), (7, 0, 7, True)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, None)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
