@@ -19,6 +19,9 @@ from rowtide.llm.toxicity import fit_toxicity_model, score_toxicity
 from rowtide.sources.storage import materialize, new_work_dir
 from rowtide.sources.tables import read_table
 
+# Documents that share this part of their shingles or more are near copies.
+NEAR_PERCENT = 80
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
@@ -41,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     document = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text"))
     keyed = docs.withColumn("_document", document)
-    found = near_duplicates(keyed.select("_document", "text"), key="_document")
+    found = near_duplicates(keyed.select("_document", "text"), key="_document", percent=NEAR_PERCENT)
     rows = found.groupBy("_document").agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
     special = materialize(rows.where("NOT kept OR n > 1"))
     out = keyed.join(special, "_document", "left_anti")

@@ -1,9 +1,9 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on the full shingle sets.
 
 A document's set holds its distinct five-word shingles (the whole sequence where it has fewer
-words), from its text with A-Z in lower case. ``PERMUTATIONS`` minima describe a set. Bands of
-``ROWS`` minima generate candidates: documents that agree in a whole band meet in a bucket. Of the
-minima only the lowest bit is retained, packed into four integers. Two sets of similarity ``s``
+words), from its text with A-Z in lower case. ``PERMUTATIONS`` minima describe a set. Bands of minima
+generate candidates: documents that agree in a whole band meet in a bucket. The lower the
+similarity asked for, the shorter the bands. Of the minima only the lowest bit is retained, packed into four integers. Two sets of similarity ``s``
 agree in ``(1 + s) / 2`` of these bits, because half of different minima agree by chance; counting
 the bits that differ therefore estimates ``s`` and drops most false candidates cheaply.
 
@@ -38,15 +38,15 @@ from rowtide.sources.storage import materialize
 from rowtide.sources.tables import read_table
 
 SHINGLE = 5
-BANDS, ROWS = 36, 7
-PERMUTATIONS = BANDS * ROWS
+PERMUTATIONS = 252
+MISSED = 1e-5
 LINK_PERCENT = 85
 _WORDS = re.compile(WORD).findall
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _REMEMBERED: dict[str, int] = {}
 _SEEDS = np.random.default_rng(20).integers(0, 2**63, size=(2, PERMUTATIONS), dtype=np.uint64)
 _FACTORS, _OFFSETS = _SEEDS[0] * np.uint64(2) + np.uint64(1), _SEEDS[1]
-_BAND_FACTORS = np.random.default_rng(21).integers(0, 2**63, size=ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_FACTORS = np.random.default_rng(21).integers(0, 2**63, size=PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -79,7 +79,14 @@ def minima(found: np.ndarray) -> np.ndarray:
     return least >> np.uint64(32)
 
 
-def _signatures(docs: DataFrame, text: str) -> DataFrame:
+def band_rows(percent: int) -> int:
+    """The most minima a band may have for a pair at ``percent`` to be missed less than ``MISSED``."""
+    fit = [r for r in range(1, PERMUTATIONS + 1) if (1 - (percent / 100) ** r) ** (PERMUTATIONS // r) < MISSED]
+    return max(fit, default=1)
+
+
+def _signatures(docs: DataFrame, text: str, rows: int) -> DataFrame:
+    count = PERMUTATIONS // rows
     added = [
         StructField("n_shingles", LongType()),
         StructField("set_key", BinaryType()),
@@ -98,7 +105,7 @@ def _signatures(docs: DataFrame, text: str) -> DataFrame:
             least = np.array([minima(s) for s in sets])
             low = np.zeros((len(sets), 256), dtype=np.uint8)
             low[:, :PERMUTATIONS] = least & np.uint64(1)
-            bands = (least.reshape(-1, BANDS, ROWS) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64)
+            bands = (least[:, : count * rows].reshape(-1, count, rows) * _BAND_FACTORS[:rows]).sum(axis=2, dtype=np.uint64)
             new = {
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
@@ -145,7 +152,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     ``component_id`` is the smallest key reachable over links, and ``kept`` marks that document.
     """
     docs = without(docs, "n_shingles", "set_key", "bits", "bands", "component_id", "kept")
-    signed = materialize(_signatures(docs, text))
+    signed = materialize(_signatures(docs, text, band_rows(percent)))
     usable = signed.where((F.col("n_shingles") > 0) & F.col(key).isNotNull())
     first = usable.groupBy("set_key").agg(F.min(F.struct(F.col(key).alias("id"), "bits", "bands")).alias("f"))
     same = usable.select(F.col(key).alias("b"), "set_key").join(

@@ -95,6 +95,16 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
     )
 
 
+def test_copies_from_four_fifths_on_are_dropped(spark):
+    rows = []
+    for i in range(40):
+        words = [f"w{i}x{k}" for k in range(84)]
+        changed = [*words[:-8], *(f"new{k}" for k in range(8))]  # 72 of 88 shingles in common
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == set(range(0, 80, 2))
+
+
 def test_pipeline_stages_keep_the_columns_and_drop_what_they_reject(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -196,6 +196,13 @@ def test_near_duplicates_match_brute_force(spark, odd):
     assert minhash.near_duplicates(odd).count() == 8 and minhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_bands_miss_few_pairs_at_any_threshold():
+    assert minhash.band_rows(85) == 7
+    for percent in (50, 70, 80, 85, 90, 100):
+        rows = minhash.band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** (minhash.PERMUTATIONS // rows) < 1e-5
+
+
 def test_packing_places_every_token_once(spark, odd):
     definition = packing.read_definition(None)
     tokenizer = Tokenizer.from_str(definition)
