@@ -7,10 +7,10 @@ parts co-occur within ``reach`` characters: an access identifier and a token mak
 the token is reported; an endpoint is reported only near both. A token that consists of little more
 than the identifier, such as ``aws_access_key_id=AKIA...``, needs an endpoint as well.
 
-The link is an interval join inside each text. Parts are placed in bins of ``reach`` characters,
-and each weak candidate is joined with the first and last position of the other kinds in its own
-and the neighbouring bins. A text full of candidates therefore makes no pairs of candidates. Each
-different text is searched for links once, however many copies it has.
+The distance is the gap between two parts. Parts of a kind don't overlap, so of those that start
+before a candidate's reach ends, the last one decides: one ordered pass over a text's parts finds
+it, and a text full of candidates makes no pairs of candidates. Each different text is searched for
+links once, however many copies it has.
 
 Everything is built from SQL functions. Positions are code points from 0, ends exclusive.
 
@@ -103,19 +103,19 @@ def _all_spans(docs: DataFrame, text: str) -> DataFrame:
 
 def _linked(spans: DataFrame, reach: int) -> DataFrame:
     """The keys within ``reach`` of an access identifier, and weak parts near both other parts."""
-    parts = spans.where(F.col("kind").isin(PARTS)).withColumn("bin", F.floor(F.col("start") / reach))
-    near = parts.groupBy("text_key", "bin", F.col("kind").alias("other")).agg(
-        F.min("start").alias("first"), F.max("start").alias("last")
-    )
-    weak = parts.where(F.col("kind") != "access").withColumn(
-        "bin", F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1))
-    )
-    distance = F.least(F.abs(F.col("first") - F.col("start")), F.abs(F.col("last") - F.col("start")))
-    joined = weak.join(near, ["text_key", "bin"]).where((F.col("other") != F.col("kind")) & (distance <= reach))
-    found = joined.groupBy("text_key", "kind", "start", "end").agg(
-        F.count_distinct("other").alias("others"), F.bool_or(F.col("is_key") & (F.col("other") == "access")).alias("paired")
-    )
-    return found.where(F.col("paired") | (F.col("others") == len(PARTS) - 1)).drop("others", "paired")
+    parts = spans.where(F.col("kind").isin(PARTS))
+    starts = parts.withColumns({"at": F.col("start"), "asks": F.lit(False)})
+    asking = parts.where(F.col("kind") != "access").withColumns({"at": F.col("end") + reach, "asks": F.lit(True)})
+    so_far = Window.partitionBy("text_key").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def near(kind: str) -> Column:
+        last_end = F.max(F.when(~F.col("asks") & (F.col("kind") == kind), F.col("end"))).over(so_far)
+        return F.coalesce(last_end >= F.col("start") - reach, F.lit(False))
+
+    found = starts.unionByName(asking).withColumns({f"near_{k}": near(k) for k in PARTS}).where("asks")
+    # A part is always near itself, so all three together mean both others.
+    together = F.col("near_access") & F.col("near_key") & F.col("near_endpoint")
+    return found.where(together | (F.col("is_key") & F.col("near_access"))).select("text_key", "kind", "start", "end")
 
 
 def secret_spans(docs: DataFrame, text: str = "text", reach: int = REACH) -> DataFrame:

@@ -159,6 +159,7 @@ def test_a_key_is_found_by_its_access_identifier_alone(spark):
         f"{KEY_ID}/{key}",
         f"{KEY_ID} at https://store.example.com/x",
         f"aws_secret_access_key = {key}",
+        f"{key * 20} {KEY_ID}",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = secrets.scan_secrets(docs, keep_text=True).select("doc_id", secrets.redact(F.col("text"), F.col("spans")).alias("t"))
@@ -169,6 +170,7 @@ def test_a_key_is_found_by_its_access_identifier_alone(spark):
         3: "[secret]",
         4: "[secret] at https://store.example.com/x",
         5: texts[5],
+        6: "[secret] [secret]",
     }
 
 
