@@ -134,9 +134,10 @@ class Replicator:
 
         After an empty batch the old cursor is saved again with row count 0.
         """
-        return self._settle(self.step(self.cursors.load(self.spec.cursor_name)))
+        return self.settle(self.step(self.cursors.load(self.spec.cursor_name)))
 
-    def _settle(self, result: StepResult) -> tuple[StepResult, DataFrame]:
+    def settle(self, result: StepResult) -> tuple[StepResult, DataFrame]:
+        """Gate the whole target, then save the cursor of a finished step."""
         self.gate()
         return result, self.cursors.save(self.spec.cursor_name, result.cursor, result.row_count)
 
@@ -166,10 +167,10 @@ class Replicator:
             cursor = self.cursors.load(self.spec.cursor_name)
             paths = self._stage_backlog(cursor, None if max_runs is None else max_runs - len(results))
             if not paths:
-                results.append(self._settle(StepResult(cursor, 0))[0])
+                results.append(self.settle(StepResult(cursor, 0))[0])
                 break
             for path in paths:
-                results.append(self._settle(self.merge_staged(self._staged(path)))[0])
+                results.append(self.settle(self.merge_staged(self._staged(path)))[0])
         return results
 
     def backfill(self) -> StepResult:
