@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.schema import EVENT_SCHEMA, column_names
 from rowtide.jobs.common import KEY, WM, changes, target
 from rowtide.operators import quality
+from rowtide.operators.load_gate import gate_history
 from rowtide.sources.storage import new_work_dir
 
 EVENT_COLUMNS = column_names(EVENT_SCHEMA)
@@ -129,6 +131,30 @@ FROM ({QUARANTINE_BAD_CHANGES_SQL}) GROUP BY 1, 2
 """
 
 
+def gate_by_load_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gate after each day's load of the change feed into a table without constraints."""
+    rows = changes(spark, tables_dir).withColumn("load_day", F.to_date(WM))
+    return gate_history(rows, "load_day", KEY, WM)
+
+
+GATE_BY_LOAD_WINDOW_SQL = """
+WITH p AS (SELECT updated_ts::DATE AS load_day, coalesce(updated_ts::DATE, DATE '9999-12-31') AS d, event_id, count(*) AS n,
+                  count_if(event_id IS NULL OR updated_ts IS NULL) AS nulls
+           FROM event_changes GROUP BY ALL),
+l AS (SELECT load_day, d, sum(n) AS loaded_rows, count_if(n > 1) AS window_dup_keys,
+             count_if(EXISTS (SELECT 1 FROM p q WHERE q.event_id IS NOT DISTINCT FROM p.event_id AND q.d < p.d)) AS known_keys
+      FROM p GROUP BY load_day, d),
+k AS (SELECT l.d, p.event_id, sum(p.n) AS n, sum(p.nulls) AS nulls FROM l JOIN p ON p.d <= l.d GROUP BY l.d, p.event_id),
+g AS (SELECT d, count_if(n > 1) AS dup_groups, coalesce(sum(n) FILTER (WHERE n > 1), 0) AS dup_rows, sum(nulls) AS null_rows
+      FROM k GROUP BY d)
+SELECT load_day, loaded_rows::BIGINT AS loaded_rows, window_dup_keys::BIGINT AS window_dup_keys, known_keys::BIGINT AS known_keys,
+       dup_groups::BIGINT AS dup_groups, dup_rows::BIGINT AS dup_rows, null_rows::BIGINT AS null_rows,
+       CASE WHEN dup_groups > 0 THEN 'duplicate' WHEN null_rows > 0 THEN 'null' END AS failure,
+       dup_groups = 0 AND null_rows = 0 AS passed
+FROM l JOIN g USING (d)
+"""
+
+
 # The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = (
     "constraint_report",
@@ -139,4 +165,5 @@ JOBS = (
     "quality_gate_dirty",
     "quarantine_bad_changes",
     "quarantine_summary",
+    "gate_by_load_window",
 )

@@ -18,6 +18,7 @@ from rowtide.functions.schema import EVENT_SCHEMA, struct_type
 from rowtide.jobs.common import BATCH_SIZE, KEY, SYNC_NAME, WM, cursor_rows, saved_cursor, source
 from rowtide.jobs.common import target as stored_target
 from rowtide.operators.extract import batch_between, batch_upper_bound
+from rowtide.plans.late_rows import sync_late_rows
 from rowtide.plans.replication import Replicator, ReplicationSpec, open_target
 from rowtide.plans.sinks import AppendedTable, upsert
 from rowtide.plans.sweep import sweep_deleted
@@ -97,6 +98,13 @@ def backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.target.read()
 
 
+def sync_with_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target after a sync that also loads rows from behind the cursor, and how each row got there."""
+    rep = replicator(spark, tables_dir, "sync_with_late_rows")
+    loaded = sync_late_rows(rep).select(KEY, F.when(F.col("late"), "late").otherwise("new").alias("loaded_as"))
+    return rep.target.read().join(loaded, KEY, "left").fillna("kept", ["loaded_as"])
+
+
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load of a new, empty target: created if absent, then drained from no cursor."""
     spec = ReplicationSpec(batch_size=BATCH_SIZE, cursor_name="events_initial_load")
@@ -186,6 +194,15 @@ INCREMENTAL_STEP_SQL = f"WITH {_NEXT_BATCH_CTE}{_BATCH_WINS}"
 UPSERT_SINK_PARQUET_SQL = INCREMENTAL_STEP_SQL
 SYNC_DRAIN_SQL = f"WITH {_BACKLOG_CTE}{_BATCH_WINS}"
 BACKFILL_LOAD_SQL = SYNC_DRAIN_SQL
+SYNC_WITH_LATE_ROWS_SQL = f"""
+WITH {_BACKLOG_CTE},
+l AS (SELECT s.*, CASE WHEN {_AFTER} THEN 'new' ELSE 'late' END AS loaded_as FROM src_events s, c
+      WHERE {_AFTER} OR NOT EXISTS (SELECT 1 FROM dst_events d WHERE d.event_id = s.event_id AND d.event_ts = s.event_ts
+                                    AND d.payload = s.payload AND d.updated_ts = s.updated_ts))
+SELECT d.*, 'kept' AS loaded_as FROM dst_events d WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.event_id = d.event_id)
+UNION ALL
+SELECT * FROM l
+"""
 INITIAL_LOAD_SQL = "SELECT * FROM src_events"
 SYNC_ALL_JOBS_SQL = """
 WITH j AS (SELECT cursor_name, last_watermark AS w, last_key AS k FROM sync_cursors
@@ -221,6 +238,7 @@ JOBS = (
     "gated_load",
     "sync_drain",
     "backfill_load",
+    "sync_with_late_rows",
     "initial_load",
     "sync_all_jobs",
     "sweep_deleted_events",
