@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.common import source
 from rowtide.operators import split
+from rowtide.operators.contact_times import contact_times
 from rowtide.operators.outcome import client_events, outcome_by_group
 from rowtide.sources.storage import shared_dir
 from rowtide.sources.tables import read_table
@@ -137,6 +140,12 @@ def split_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome_by_group(split.client_split(clients(spark, tables_dir)), client_events(source(spark, tables_dir)))
 
 
+def contact_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clients to contact on 2026-04-15, in order of time, each at 10:00 by the client's own clock."""
+    picked = split.client_split(clients(spark, tables_dir)).where("is_contact")
+    return contact_times(picked.select("client_id", "client_score", "time_zone"), dt.datetime(2026, 4, 15, 10))
+
+
 # The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = (
     "global_rank",
@@ -151,4 +160,5 @@ JOBS = (
     "approx_score_quantiles",
     "contact_list",
     "split_outcome",
+    "contact_schedule",
 )

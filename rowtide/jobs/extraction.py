@@ -17,6 +17,7 @@ from rowtide.operators.extract import (
     next_batch,
 )
 from rowtide.operators import drain
+from rowtide.operators.schedule import replay_schedule
 from rowtide.sources.cursor_store import cursor_history as history_with_moves
 from rowtide.sources.cursor_store import latest_cursors, run_stats
 from rowtide.sources.tables import read_table
@@ -313,6 +314,11 @@ FROM sync_cursors GROUP BY cursor_name
 """
 
 
+def schedule_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the target would lag with one batch of 10,000 rows every 20 minutes from 2026-01-01 on."""
+    return replay_schedule(source(spark, tables_dir), dt.datetime(2026, 1, 1), dt.timedelta(minutes=20), BATCH_SIZE, WM, KEY)
+
+
 # The ready-made jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = (
     "extract_initial",
@@ -332,4 +338,5 @@ JOBS = (
     "cursor_latest",
     "cursor_history",
     "cursor_run_stats",
+    "schedule_lag",
 )

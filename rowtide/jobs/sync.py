@@ -18,11 +18,14 @@ from rowtide.functions.schema import EVENT_SCHEMA, struct_type
 from rowtide.jobs.common import BATCH_SIZE, KEY, SYNC_NAME, WM, cursor_rows, saved_cursor, source
 from rowtide.jobs.common import target as stored_target
 from rowtide.operators.extract import batch_between, batch_upper_bound
+from rowtide.operators.payload import with_event_fields
+from rowtide.plans.daily_summary import DailySummary, SummarisedReplicator
 from rowtide.plans.late_rows import sync_late_rows
 from rowtide.plans.replication import Replicator, ReplicationSpec, open_target
 from rowtide.plans.sinks import AppendedTable, upsert
 from rowtide.plans.sweep import sweep_deleted
 from rowtide.sources.cursor_store import CursorStore, latest_cursors
+from rowtide.sources.enriched import EnrichedTable
 from rowtide.sources.storage import new_work_dir
 from rowtide.sources.tables import table_path
 from rowtide.sources.versioned import VersionedTable, create_parquet_if_absent
@@ -105,6 +108,26 @@ def sync_with_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.target.read().join(loaded, KEY, "left").fillna("kept", ["loaded_as"])
 
 
+def migrate_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target moved to a schema with event type and client, and then drained into; the final target."""
+    rep = replicator(spark, tables_dir, "migrate_target")
+    schema = struct_type([*EVENT_SCHEMA, ("event_type", "text"), ("client_id", "bigint")])
+    target = EnrichedTable(spark, rep.target.location, schema, with_event_fields)
+    target.migrate()
+    Replicator(spark, rep.source, target, rep.staging, rep.cursors, SPEC).drain()
+    return target.read()
+
+
+def refresh_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, clients and amounts by day, type and currency, kept up to date while the target is drained into."""
+    rep = replicator(spark, tables_dir, "refresh_daily_summary")
+    summarised = SummarisedReplicator(spark, rep.source, rep.target, rep.staging, rep.cursors, SPEC)
+    summarised.summary = DailySummary(spark, f"{new_work_dir(spark, 'daily_summary')}/counts", rep.target, KEY)
+    summarised.summary.refresh()
+    summarised.drain()
+    return summarised.summary.read()
+
+
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load of a new, empty target: created if absent, then drained from no cursor."""
     spec = ReplicationSpec(batch_size=BATCH_SIZE, cursor_name="events_initial_load")
@@ -204,6 +227,23 @@ UNION ALL
 SELECT * FROM l
 """
 INITIAL_LOAD_SQL = "SELECT * FROM src_events"
+_FIELDS = """CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.{0}') = 'VARCHAR'
+       THEN payload->>'$.{0}' END"""
+MIGRATE_TARGET_SQL = f"""
+WITH t AS ({SYNC_DRAIN_SQL})
+SELECT *, {_FIELDS.format("type")} AS event_type,
+  CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.client_id') IN ('UBIGINT', 'BIGINT')
+       THEN (payload->>'$.client_id')::BIGINT END AS client_id
+FROM t
+"""
+REFRESH_DAILY_SUMMARY_SQL = f"""
+WITH m AS ({MIGRATE_TARGET_SQL})
+SELECT event_ts::DATE AS event_day, event_type, {_FIELDS.format("currency")} AS currency, count(*)::BIGINT AS events,
+  count(DISTINCT client_id)::BIGINT AS active_clients,
+  sum(CASE WHEN json_valid(payload) AND json_type(payload, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           THEN (payload->>'$.amount')::DECIMAL(38, 2) END)::DECIMAL(38, 2) AS total_amount
+FROM m GROUP BY ALL
+"""
 SYNC_ALL_JOBS_SQL = """
 WITH j AS (SELECT cursor_name, last_watermark AS w, last_key AS k FROM sync_cursors
            QUALIFY row_number() OVER (PARTITION BY cursor_name ORDER BY run_id DESC) = 1),
@@ -239,6 +279,8 @@ JOBS = (
     "sync_drain",
     "backfill_load",
     "sync_with_late_rows",
+    "migrate_target",
+    "refresh_daily_summary",
     "initial_load",
     "sync_all_jobs",
     "sweep_deleted_events",

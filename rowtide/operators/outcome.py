@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The body is read inside an outer object. Its last field is found only if the body ends where it should.
-_BODY = "event struct<client_id: variant, type: variant>, whole boolean"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+from rowtide.operators.payload import with_event_fields
 
 def client_events(events: DataFrame, payload: str = "payload") -> DataFrame:
     """``client_id`` and ``event_type`` of the events whose body is a JSON object with a whole client id.
 
     ``event_type`` is null unless it is a string. Bodies that are cut off or no JSON are left out.
     """
-    wrapped = F.concat(F.lit('{"event":'), F.col(payload), F.lit(',"whole":true}'))
-    body = events.select(F.from_json(wrapped, _BODY, _STRICT).alias("_b")).where("_b.whole")
-    client, kind = F.col("_b.event.client_id"), F.col("_b.event.type")
-    return body.where(F.schema_of_variant(client) == "BIGINT").select(
-        F.try_variant_get(client, "$", "bigint").alias("client_id"),
-        F.when(F.schema_of_variant(kind) == "STRING", F.try_variant_get(kind, "$", "string")).alias("event_type"),
-    )
+    return with_event_fields(events.select(payload), payload).select("client_id", "event_type").where("client_id IS NOT NULL")
 
 
 def outcome_by_group(split: DataFrame, events: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ WITH_SQL = [
     (sync, "create_if_absent"), (sync, "stage_batch"), (sync, "incremental_step"), (sync, "upsert_sink_parquet"),
     (sync, "sync_drain"), (sync, "backfill_load"), (sync, "initial_load"), (sync, "sync_stream"),
     (sync, "sync_all_jobs"), (sync, "sweep_deleted_events"), (feed, "event_history"),
+    (checks, "gate_by_load_window"), (sync, "sync_with_late_rows"), (sync, "migrate_target"), (sync, "refresh_daily_summary"),
 ]
 
 
@@ -45,7 +46,7 @@ ODD = [
     "sync_drain", "merge_upsert", "client_split", "quality_gate_dirty", "sync_stream", "change_volume_daily",
     "change_duplicates", "late_changes", "change_hot_keys", "latest_change_per_key", "upsert_on_conflict",
     "constraint_report", "duplicate_keys", "duplicate_sample", "null_count", "quarantine_bad_changes",
-    "conform_schema", "quarantine_summary",
+    "conform_schema", "quarantine_summary", "gate_by_load_window",
 ]
 
 
@@ -184,7 +185,7 @@ def test_command_line_lists_every_job():
     from rowtide.__main__ import available_jobs
 
     jobs = available_jobs()
-    assert len(jobs) == 65 and "client_split" in jobs and "sync_stream" in jobs
+    assert len(jobs) == 71 and "client_split" in jobs and "sync_stream" in jobs
     assert all(callable(f) for f in jobs.values())
 
 

@@ -1,4 +1,5 @@
 from rowtide.operators.outcome import client_events, outcome_by_group
+from rowtide.operators.payload import with_event_fields
 
 # Event bodies made up for the test; the odd ones are malformed on purpose.
 BODIES = [
@@ -15,6 +16,9 @@ BODIES = [
     ('{"client_id":2,"type":"cut', None),
     ('{"client_id":2} and more', None),
     ('{"client_id":2}}', None),
+    ('{"client_id":2},"x":{"y":1}', None),
+    ('{"client_id":1},"event":{"client_id":2}', None),
+    ('{"client_id":2},"whole":true', None),
     ("{'client_id':2}", None),
     ('[{"client_id":2}]', None),
     ("plain text", None),
@@ -35,3 +39,14 @@ def test_outcome_counts_events_and_clients_against_the_group(spark):
     assert {tuple(r) for r in outcome_by_group(split, events).collect()} == {
         (1, True, "Buy ", 1, 1, 1, 1.0), (1, True, "ab", 1, 1, 1, 1.0), (2, False, None, 3, 1, 2, 1.5),
     }
+
+
+def test_money_fields(spark):
+    cases = [
+        ('{"amount":12.5,"currency":"EUR"}', "EUR", "12.50"), ('{"amount":-7}', None, "-7.00"), ('{"amount":1e2,"currency":5}', None, None),
+        ('{"amount":1.234}', None, None), ('{"amount":"5"}', None, None), ('{"amount":1234567890123456.78}', None, "1234567890123456.78"),
+        ('{"amount":12345678901234567}', None, None), ('{"amount":1,"amount":2}', None, "2.00"), ('{"amount":1', None, None), (None, None, None),
+    ]
+    for body, currency, amount in cases:
+        row = with_event_fields(spark.createDataFrame([(body,)], "payload string"), money=True).first()
+        assert (row.currency, row.amount and str(row.amount)) == (currency, amount), body
