@@ -14,6 +14,7 @@ rows, which is what makes a retried step converge.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.cursor import Cursor, after, between, cursor_order, select_after, typed_literal
 from rowtide.operators.ranking import global_row_number
+from rowtide.sources.storage import materialize
 
 
 def _order_key(watermark: str, key: str) -> Column:
@@ -43,9 +45,11 @@ def _around_cut(keys: DataFrame, batch_size: int, watermark: str, key: str) -> t
 
     A top-k over all rows would have every partition send ``batch_size`` rows to one task. Instead
     rows are counted by ranges of the watermark, and the range with the cut is divided again until
-    few rows are left; inside a single watermark the key is divided the same way.
+    few rows are left; inside a single watermark the key is divided the same way. The source is read
+    twice at most: once for quantiles, and once to copy the keys up to one that surely lies behind the
+    cut. All counting happens on that copy.
     """
-    before = 0
+    before, copied = 0, False
     for column in (watermark, key):
         kind = keys.schema[column].dataType
         while True:
@@ -53,6 +57,13 @@ def _around_cut(keys: DataFrame, batch_size: int, watermark: str, key: str) -> t
             n, low, high, edges = keys.agg(F.count(F.lit(1)), F.min(column), F.max(column), marks).first()
             if n <= SORTED_BATCHES * batch_size or before + n <= batch_size:
                 return keys, before
+            if not copied:
+                # A quantile's rank is off by a thousandth of the rows at most.
+                behind = math.ceil(RANGES * (batch_size / n + 0.002))
+                if edges and behind < RANGES:
+                    keys = keys.where(F.col(column) <= typed_literal(edges[behind - 1], kind))
+                keys, copied = materialize(keys), True
+                continue
             if low is None or low == high and keys.where(F.col(column).isNull()).isEmpty():
                 break  # one value only: the next column decides
             edges = sorted({low, *edges} - {high}) + [high]
