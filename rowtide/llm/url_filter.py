@@ -81,9 +81,14 @@ def match_host_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def match_patterns(urls: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The URLs that a pattern matches. ``patterns``: ``pattern`` and its literal ``tokens``."""
-    named = patterns.select("pattern", F.explode("tokens").alias("token"))
-    found = urls.select("url", F.explode(_tokens(F.col("url"))).alias("token"))
+    """The URLs that a pattern matches. ``patterns``: ``pattern`` and its literal ``tokens``.
+
+    A pattern without tokens is tried on every URL: both then count as having an empty token.
+    """
+    every = F.array(F.lit(""))
+    tokens = F.when(F.size("tokens") > 0, F.transform("tokens", F.lower)).otherwise(every)
+    named = patterns.select("pattern", F.explode(tokens).alias("token"))
+    found = urls.select("url", F.explode(F.concat(_tokens(F.col("url")), every)).alias("token"))
     frequency = found.join(named.select("token").distinct(), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     # A rule with a token that no URL has cannot match; n is null for it and sorts first.
     rarest = named.join(frequency, "token", "left").groupBy("pattern").agg(

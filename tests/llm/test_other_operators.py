@@ -26,6 +26,14 @@ def test_urls(spark):
     assert url_filter.filter_urls(rows.limit(0), *url_filter.rule_tables(spark)).count() == 0
 
 
+def test_patterns_without_tokens_and_with_capitals_apply(spark):
+    rules = [(r"/\d{5}$", []), (r"[?&]track=", ["Track"]), (r"!!", None), (r"/never/", ["absent"])]
+    urls = ["http://a.b/12345", "http://a.b/x?TRACK=1", "http://a.b/!!", "http://a.b/fine", None]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = url_filter.filter_urls(rows, *url_filter.rule_tables(spark, [("none", "/", "block")], rules)).collect()
+    assert [r.verdict for r in sorted(found)] == ["block", "block", "block", "allow", "allow"]
+
+
 def test_snapshots_collapse_to_the_longest_conversation(spark):
     # Chat turns made up for the test.
     talk = [("user", "hi"), ("assistant", None), ("user", "<|end|> bye"), (None, "")]
