@@ -126,8 +126,8 @@ def contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     picked = split.client_split(clients(spark, tables_dir)).where("is_contact")
     listing = picked.select("client_id", "client_score", "time_zone", "split_id", "position")
     delivered = VersionedTable(spark, f"{shared_dir(spark)}/rowtide/contact_list")
-    delivered.commit(listing, tag="contact_list")
-    return delivered.read()
+    # Another run may deliver its own list at the same time.
+    return delivered.read(delivered.commit(listing, tag="contact_list").version)
 
 
 CONTACT_LIST_SQL = f"""
