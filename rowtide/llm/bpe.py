@@ -20,6 +20,7 @@ import base64
 import heapq
 import os
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -44,8 +45,10 @@ CHUNK_PATTERN = f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
 # A word of n bytes takes up to n rounds over n rows; longer ones are contracted with a heap.
 QUERY_BYTES = 200
-# Distinct words a Python worker remembers between batches before it starts anew.
-REMEMBERED_WORDS = 400_000
+# Memory for the words, and again for the chunks, that a Python worker remembers before it starts anew.
+REMEMBERED_BYTES = 64 << 20
+# New chunks that are looked at together, so that what one batch adds is bounded as well.
+NEW_CHUNKS = 50_000
 
 # place: word number * 256 + position of the token's first byte in the word. choice orders a word's
 # pairs by rank, then position: merged token * 65536 + position * 256 + size of the left token.
@@ -89,13 +92,27 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
+class Remembered(dict):
+    """Ids by text, and about how many bytes they take."""
+
+    size = 0
+
+    def add(self, text: str, ids: bytes) -> None:
+        self[text] = ids
+        self.size += sys.getsizeof(text) + sys.getsizeof(ids) + 100
+
+    def trim(self) -> None:
+        if self.size > REMEMBERED_BYTES:
+            self.clear()
+            self.size = 0
+
+
 class Vocabulary:
     """The merge table and the vocabulary in an in-memory DuckDB database, one for each worker."""
 
     def __init__(self, rank_file: bytes):
         self.ranks = parse_ranks(rank_file)
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.words, self.chunks = Remembered(), Remembered()
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.cut = re.compile(CHUNK_PATTERN).findall
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
@@ -120,9 +137,9 @@ class Vocabulary:
         for word in words:
             raw = word.encode()
             if raw in self.ranks:
-                self.words[word] = self.ranks[raw].to_bytes(4, "little")
+                self.words.add(word, self.ranks[raw].to_bytes(4, "little"))
             elif len(raw) > QUERY_BYTES:
-                self.words[word] = np.array(contract_long(raw, self.ranks), dtype="<u4").tobytes()
+                self.words.add(word, np.array(contract_long(raw, self.ranks), dtype="<u4").tobytes())
             else:
                 pending.append((word, raw))
         byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
@@ -138,19 +155,20 @@ class Vocabulary:
             ends = np.cumsum(np.bincount(np.asarray(out["word"]), minlength=len(part))) * 4
             begin = 0
             for (word, _), end in zip(part, ends.tolist(), strict=True):
-                self.words[word] = ids[begin:end]
+                self.words.add(word, ids[begin:end])
                 begin = end
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for remembered in (self.words, self.chunks):
-            if len(remembered) > REMEMBERED_WORDS:
-                remembered.clear()
+        self.chunks.trim()
         cut = [self.cut(text) if text else [] for text in texts]
-        new = {chunk: self.split(chunk) for chunk in set().union(*cut) if chunk not in self.chunks}
-        self.contract([word for word in set().union(*new.values()) if word not in self.words])
-        for chunk, words in new.items():
-            self.chunks[chunk] = b"".join([self.words[word] for word in words])
+        unknown = [chunk for chunk in set().union(*cut) if chunk not in self.chunks]
+        for start in range(0, len(unknown), NEW_CHUNKS):
+            self.words.trim()
+            new = {chunk: self.split(chunk) for chunk in unknown[start : start + NEW_CHUNKS]}
+            self.contract([word for word in set().union(*new.values()) if word not in self.words])
+            for chunk, words in new.items():
+                self.chunks.add(chunk, b"".join([self.words[word] for word in words]))
         return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in cut]
 
     def decode(self, encoded: list[bytes | None]) -> list[bytes]:
@@ -203,27 +221,42 @@ def read_rank_file(path: str) -> bytes:
         return f.read()
 
 
-def _convert(df: DataFrame, rank_file: bytes, source: str, target: str, method: str, max_bytes: int) -> DataFrame:
-    rows = without(df, target) if source.lower() != target.lower() else df
-    schema = StructType([f for f in rows.schema.fields if f.name != source] + [StructField(target, BinaryType())])
+def _convert(df: DataFrame, rank_file: bytes, source: str, targets: dict[str, str], max_bytes: int) -> DataFrame:
+    """``df`` with ``source`` replaced by new columns, each made from the one before by its method."""
+    rows = without(df, *[t for t in targets if t.lower() != source.lower()])
+    added = [StructField(target, BinaryType()) for target in targets]
+    schema = StructType([f for f in rows.schema.fields if f.name != source] + added)
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply = getattr(vocabulary(rank_file), method)
+        vocab = vocabulary(rank_file)
         for batch in text_slices(batches, source, max_bytes):
-            done = pa.array(apply(batch.column(source).to_pylist()), pa.binary())
-            yield replace_columns(batch, {source}, {target: done})
+            values, new = batch.column(source).to_pylist(), {}
+            for target, method in targets.items():
+                values = getattr(vocab, method)(values)
+                new[target] = pa.array(values, pa.binary())
+            yield replace_columns(batch, {source}, new)
 
     return rows.mapInArrow(convert, schema)
 
 
 def encode_texts(df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``df`` with the column ``text`` replaced by its token ids (binary, see the module)."""
-    return _convert(df, rank_file, text, ids, "encode", 4 << 20)
+    return _convert(df, rank_file, text, {ids: "encode"}, 4 << 20)
 
 
 def decode_tokens(df: DataFrame, rank_file: bytes, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """``df`` with the column ``ids`` replaced by the bytes of its tokens."""
-    return _convert(df, rank_file, ids, decoded, "decode", 2 << 20)
+    return _convert(df, rank_file, ids, {decoded: "decode"}, 2 << 20)
+
+
+def encode_and_decode(
+    df: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids", decoded: str = "decoded"
+) -> DataFrame:
+    """``df`` with the column ``text`` replaced by its token ids and by the bytes these stand for.
+
+    Both happen in one pass, so a task keeps one Python worker with one vocabulary.
+    """
+    return _convert(df, rank_file, text, {ids: "encode", decoded: "decode"}, 2 << 20)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, rank_path: str | None = None) -> DataFrame:
@@ -233,13 +266,10 @@ def token_round_trip(spark: SparkSession, tables_dir: str, rank_path: str | None
     a whole tokenised corpus. ``rank_path`` defaults to the byte-level vocabulary in TOKENIZER_DIR.
     """
     ranks = read_rank_file(rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    digests = encoded.select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        "token_ids",
-    )
-    return decode_tokens(digests, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
