@@ -50,10 +50,11 @@ BASE = (
     Pattern("access", ACCESS),
     Pattern("hex", r"[0-9a-f]{32,}"),
 )
-# Parts that are weak on their own: long tokens with a digit, and addresses of services.
+# Parts that are weak on their own: long tokens with a digit, and addresses of services. Both start
+# only where a run of their characters starts, so a long run is read once and not from every place.
 WEAK = (
-    Pattern("key", r"(?=[A-Za-z+/=_]*[0-9])[A-Za-z0-9+/=_]{%d,}" % KEY_LEAST),
-    Pattern("endpoint", r"[a-z][a-z0-9+]*://[A-Za-z0-9.:@_-]+|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b"),
+    Pattern("key", r"(?<![A-Za-z0-9+/=_])(?=[A-Za-z+/=_]*+[0-9])[A-Za-z0-9+/=_]{%d,}+" % KEY_LEAST),
+    Pattern("endpoint", r"(?<![a-z0-9+])[a-z0-9+]++://[A-Za-z0-9.:@_-]+|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b"),
 )
 KINDS = [p.kind for p in BASE + WEAK]
 PARTS = ["access", "key", "endpoint"]
