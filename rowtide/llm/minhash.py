@@ -5,7 +5,8 @@ words), from its text with A-Z in lower case. ``PERMUTATIONS`` minima describe a
 generate candidates: documents that agree in a whole band meet in a bucket. The lower the
 similarity asked for, the shorter the bands. Of the minima only the lowest bit is retained, packed into four integers. Two sets of similarity ``s``
 agree in ``(1 + s) / 2`` of these bits, because half of different minima agree by chance; counting
-the bits that differ therefore estimates ``s`` and drops most false candidates cheaply.
+the bits that differ therefore estimates ``s`` and drops most false candidates cheaply, as do the
+sizes of their sets. The others are compared on their full sets, which are made once a document.
 
 Buckets aren't expanded into all pairs. Equal sets are collapsed to one representative first. Then
 each member is compared with its bucket's smallest one, which joins most groups of copies, and
@@ -16,8 +17,8 @@ A pair whose similarity is just at the threshold is missed with a probability un
 more similar pairs are missed far less often. Every reported link is exact.
 
 Defined cases: null and empty texts, and texts without words, have an empty set and are linked
-with nothing, as are rows without an id; rows that repeat an id share its component; other columns
-pass through.
+with nothing, as are rows without an id; rows that repeat an id share its component, and if their
+texts differ, each of them links the id; other columns pass through.
 """
 
 from __future__ import annotations
@@ -118,31 +119,34 @@ def _signatures(docs: DataFrame, text: str, rows: int) -> DataFrame:
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether the bits allow a similarity of ``percent``: five standard deviations of slack."""
-    differ = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(4)), F.lit(0))
+    """Whether two documents can have a similarity of ``percent``, by their set sizes and their bits.
+
+    A set can share no more than its size. The bits get five standard deviations of slack.
+    """
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differ = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(4)), F.lit(0))
     share = (1 - percent / 100) / 2
-    return differ <= int(PERMUTATIONS * share + 5.5 * (PERMUTATIONS * share * (1 - share)) ** 0.5)
+    slack = 5.5 * (PERMUTATIONS * share * (1 - share)) ** 0.5
+    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (differ <= int(PERMUTATIONS * share + slack))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have the similarity."""
-    side = {c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b")}
-    both = pairs.join(side["b"], "b").join(side["a"], "a")
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    """``id`` and its set; an id with several texts has a row for each."""
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, of_last = None, None
-        for batch in text_slices(batches, "text_b"):
-            keep = []
-            for text_a, text_b in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
-                text_a = text_a.as_py()
-                if text_a != last:
-                    last, of_last = text_a, shingles(text_a)
-                other = shingles(text_b.as_py())
-                common = len(np.intersect1d(of_last, other, assume_unique=True))
-                keep.append(100 * common >= percent * (len(of_last) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            sets = [shingles(t).view(np.int64) for t in batch.column("text").to_pylist()]
+            yield replace_columns(batch, {"text"}, {"shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.schema)
+    return texts.mapInArrow(measure, StructType([texts.schema["id"], StructField("shingles", ArrayType(LongType()))]))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets have the similarity."""
+    side = {c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b")}
+    both = pairs.join(side["b"], "b").join(side["a"], "a")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = LINK_PERCENT) -> DataFrame:
@@ -154,30 +158,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     docs = without(docs, "n_shingles", "set_key", "bits", "bands", "component_id", "kept")
     signed = materialize(_signatures(docs, text, band_rows(percent)))
     usable = signed.where((F.col("n_shingles") > 0) & F.col(key).isNotNull())
-    first = usable.groupBy("set_key").agg(F.min(F.struct(F.col(key).alias("id"), "bits", "bands")).alias("f"))
+    sketch = F.struct(F.col("n_shingles").cast("int").alias("n"), "bits").alias("sketch")
+    first = usable.groupBy("set_key").agg(F.min(F.struct(F.col(key).alias("id"), sketch, "bands")).alias("f"))
     same = usable.select(F.col(key).alias("b"), "set_key").join(
         first.select("set_key", F.col("f.id").alias("a")), "set_key"
     )
-    buckets = first.select("f.id", "f.bits", F.posexplode("f.bands").alias("band", "value"))
-    hubs = buckets.groupBy("band", "value").agg(F.min(F.struct("id", "bits")).alias("hub"), F.count(F.lit(1)).alias("n"))
+    buckets = first.select("f.id", "f.sketch", F.posexplode("f.bands").alias("band", "value"))
+    hubs = buckets.groupBy("band", "value").agg(F.min(F.struct("id", "sketch")).alias("hub"), F.count(F.lit(1)).alias("n"))
     members = materialize(buckets.join(hubs.where(F.col("n") > 1), ["band", "value"]).drop("n"))
     involved = members.select("id").distinct()
-    texts = materialize(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).dropDuplicates(["id"]).join(involved, "id"))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(involved, "id").dropDuplicates(["id", "text"])
+    sets = materialize(_shingle_sets(texts))
 
-    to_hub = members.where(F.col("id") != F.col("hub.id")).withColumn("hub_bits", F.col("hub.bits"))
-    pairs = to_hub.where(_alike("bits", "hub_bits", percent)).select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
-    links = materialize(_confirmed(pairs.distinct(), texts, percent))
+    to_hub = members.where(F.col("id") != F.col("hub.id")).withColumn("hub_sketch", F.col("hub.sketch"))
+    pairs = to_hub.where(_alike("sketch", "hub_sketch", percent)).select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
+    links = materialize(_confirmed(pairs.distinct(), sets, percent))
 
     grouped = connected_components(links).withColumnRenamed("node", "id")
     labelled = members.drop("hub").join(grouped, "id", "left").withColumn("grp", F.coalesce("component", "id")).drop("component")
     largest = labelled.groupBy("band", "value").agg(F.mode("grp", True).alias("main"), F.min("grp").alias("g0"), F.max("grp").alias("g1"))
     mixed = materialize(labelled.join(largest.where(F.col("g0") != F.col("g1")).drop("g0", "g1"), ["band", "value"]))
     outside = mixed.where(F.col("grp") != F.col("main")).select(
-        "band", "value", F.col("id").alias("o"), F.col("bits").alias("o_bits"), F.col("grp").alias("o_grp")
+        "band", "value", F.col("id").alias("o"), F.col("sketch").alias("o_sketch"), F.col("grp").alias("o_grp")
     )
-    met = outside.join(mixed, ["band", "value"]).where((F.col("o_grp") != F.col("grp")) & _alike("bits", "o_bits", percent))
+    met = outside.join(mixed, ["band", "value"]).where((F.col("o_grp") != F.col("grp")) & _alike("sketch", "o_sketch", percent))
     rest = met.select(F.least("o", "id").alias("a"), F.greatest("o", "id").alias("b")).distinct()
-    more = _confirmed(rest.join(pairs, ["a", "b"], "left_anti"), texts, percent)
+    more = _confirmed(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent).distinct()
 
     found = connected_components(links.unionByName(more).unionByName(same.select("a", "b").where("a != b")))
     own = signed.drop("set_key", "bits", "bands")

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -69,9 +70,23 @@ def test_encoding_odd_rows(odd, ranks):
     assert len(out) == 8
     texts = Counter((r.doc_id, (r.text or "").encode()) for r in odd.collect())
     assert Counter((r.doc_id, bytes(r.decoded)) for r in out) == texts
+    ids = Counter((r.doc_id, bytes(r.token_ids)) for r in bpe.encode_texts(odd, ranks).collect())
+    both = bpe.encode_and_decode(odd, ranks).collect()
+    assert Counter((r.doc_id, bytes(r.token_ids)) for r in both) == ids
+    assert Counter((r.doc_id, bytes(r.decoded)) for r in both) == texts
     assert bpe.encode_texts(odd.limit(0), ranks).count() == 0
 
 
+def test_what_a_worker_remembers_is_bounded(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 5_000)
+    monkeypatch.setattr(bpe, "NEW_CHUNKS", 7)
+    vocabulary = bpe.Vocabulary(ranks)
+    for seed in range(20):
+        text = prose(seed, 30) + f" number{seed}"
+        assert vocabulary.decode(vocabulary.encode([text])) == [text.encode()]
+        assert vocabulary.chunks.size < 20_000 and vocabulary.words.size < 20_000
+
+
 def brute_repeats(words):
     windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
     return len({i + k for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for k in range(5)})
@@ -174,6 +189,16 @@ def test_a_key_is_found_by_its_access_identifier_alone(spark):
     }
 
 
+def test_long_runs_are_read_once(spark):
+    # A run of a million letters beside an access identifier, with and without a digit at its end.
+    texts = [f"{KEY_ID} {'k' * 1_000_000}", f"{KEY_ID} {'k' * 1_000_000}7", f"{KEY_ID} {'k9' * 500_000}://"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    started = time.monotonic()
+    found = {r.doc_id: r.spans for r in secrets.secret_report(secrets.scan_secrets(docs)).collect()}
+    assert found == {0: "access:0:20", 1: "access:0:20,key:21:1000022", 2: "access:0:20,key:21:1000021"}
+    assert time.monotonic() - started < 60
+
+
 def test_near_duplicates_match_brute_force(spark, odd):
     base = [prose(i, 120).split() for i in range(12)]
     texts = {}
@@ -198,6 +223,14 @@ def test_near_duplicates_match_brute_force(spark, odd):
     assert minhash.near_duplicates(odd).count() == 8 and minhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_an_id_with_several_texts_is_linked_by_each_of_them(spark):
+    first, second = prose(1), prose(2)
+    rows = [(1, first), (1, second), (2, first + " end"), (3, second + " end"), (4, prose(3)), (2, first + " end")]
+    for some in (rows, rows[::-1]):
+        found = minhash.near_duplicates(spark.createDataFrame(some, "doc_id long, text string").coalesce(1)).collect()
+        assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_bands_miss_few_pairs_at_any_threshold():
     assert minhash.band_rows(85) == 7
     for percent in (50, 70, 80, 85, 90, 100):
