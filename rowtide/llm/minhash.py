@@ -5,8 +5,9 @@ words), from its text with A-Z in lower case. ``PERMUTATIONS`` minima describe a
 generate candidates: documents that agree in a whole band meet in a bucket. The lower the
 similarity asked for, the shorter the bands. Of the minima only the lowest bit is retained, packed into four integers. Two sets of similarity ``s``
 agree in ``(1 + s) / 2`` of these bits, because half of different minima agree by chance; counting
-the bits that differ therefore estimates ``s`` and drops most false candidates cheaply, as do the
-sizes of their sets. The others are compared on their full sets, which are made once a document.
+the bits that differ therefore estimates ``s`` and drops most false candidates cheaply. An upper
+bound on what two sets have in common, which never drops a link, rules out nearly all others.
+The rest is compared on the full sets, which are made once a document.
 
 Buckets aren't expanded into all pairs. Equal sets are collapsed to one representative first. Then
 each member is compared with its bucket's smallest one, which joins most groups of copies, and
@@ -31,7 +32,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from rowtide.llm.common import WORD, replace_columns, text_slices, without
 from rowtide.llm.components import connected_components
@@ -42,6 +43,7 @@ SHINGLE = 5
 PERMUTATIONS = 252
 MISSED = 1e-5
 LINK_PERCENT = 85
+LEVELS = 2
 _WORDS = re.compile(WORD).findall
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _REMEMBERED: dict[str, int] = {}
@@ -118,16 +120,27 @@ def _signatures(docs: DataFrame, text: str, rows: int) -> DataFrame:
     return docs.mapInArrow(sign, schema)
 
 
-def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether two documents can have a similarity of ``percent``, by their set sizes and their bits.
+def _reaches(common: Column, a: str, b: str, percent: int) -> Column:
+    """Whether so many common shingles make a similarity of ``percent``."""
+    return 100 * common >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - common)
 
-    A set can share no more than its size. The bits get five standard deviations of slack.
-    """
-    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(4)), F.lit(0))
+
+def _bits_in(pairs: list[Column]) -> Column:
+    return sum((F.bit_count(p) for p in pairs), F.lit(0))
+
+
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether set sizes and bits allow the similarity; the bits get five standard deviations of slack."""
+    differ = _bits_in([F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k]) for k in range(4)])
     share = (1 - percent / 100) / 2
     slack = 5.5 * (PERMUTATIONS * share * (1 - share)) ** 0.5
-    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (differ <= int(PERMUTATIONS * share + slack))
+    return _reaches(F.least(f"{a}.n", f"{b}.n"), a, b, percent) & (differ <= int(PERMUTATIONS * share + slack))
+
+
+def _can_share(a: str, b: str, percent: int) -> Column:
+    """Whether two profiles (``_profiles``) allow the similarity; a pair that has it always passes."""
+    both = _bits_in([F.col(f"{a}.classes")[k].bitwiseAND(F.col(f"{b}.classes")[k]) for k in range(LEVELS * 4)])
+    return _reaches(both + F.least(f"{a}.rest", f"{b}.rest"), a, b, percent)
 
 
 def _shingle_sets(texts: DataFrame) -> DataFrame:
@@ -141,6 +154,36 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(measure, StructType([texts.schema["id"], StructField("shingles", ArrayType(LongType()))]))
 
 
+def _profiles(sets: DataFrame) -> DataFrame:
+    """``id`` and a ``profile`` that bounds from above what its set has in common with others.
+
+    Shingles that no other id has can't be in common and are left out. The others are dealt into 256
+    classes by their hash; two sets share at most the lesser count of each class. ``classes`` holds
+    a bit for each class with one shingle or more, then for two or more; ``rest`` counts the others.
+    """
+    owners = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("id").alias("id"), F.max("id").alias("last")
+    )
+    lonely = owners.where(F.col("id") == F.col("last")).groupBy("id").agg(F.collect_list("shingle").alias("lonely"))
+    shared = F.when(F.col("lonely").isNull(), F.col("shingles")).otherwise(F.array_except("shingles", "lonely"))
+    rows = sets.join(lonely, "id", "left").select("id", F.size("shingles").alias("n"), shared.alias("shared"))
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes, rest = [], []
+            for values in batch.column("shared"):
+                found = np.asarray(values.values).view(np.uint64) >> np.uint64(56)
+                counts = np.bincount(found.astype(np.int64), minlength=256)
+                levels = [np.packbits(counts > level).view(np.int64) for level in range(LEVELS)]
+                classes.append(np.concatenate(levels))
+                rest.append(int(np.maximum(counts - LEVELS, 0).sum()))
+            new = {"classes": pa.array(classes, pa.list_(pa.int64())), "rest": pa.array(rest, pa.int32())}
+            yield replace_columns(batch, {"shared"}, new)
+
+    schema = StructType([*rows.schema.fields[:2], StructField("classes", ArrayType(LongType())), StructField("rest", IntegerType())])
+    return rows.mapInArrow(measure, schema).select("id", F.struct("n", "classes", "rest").alias("profile"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have the similarity."""
     side = {c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b")}
@@ -178,11 +221,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     labelled = members.drop("hub").join(grouped, "id", "left").withColumn("grp", F.coalesce("component", "id")).drop("component")
     largest = labelled.groupBy("band", "value").agg(F.mode("grp", True).alias("main"), F.min("grp").alias("g0"), F.max("grp").alias("g1"))
     mixed = materialize(labelled.join(largest.where(F.col("g0") != F.col("g1")).drop("g0", "g1"), ["band", "value"]))
+    # A large family of texts that are alike, but not alike enough, would make very many pairs here.
+    mixed = mixed.join(materialize(_profiles(sets.join(mixed.select("id").distinct(), "id"))), "id")
     outside = mixed.where(F.col("grp") != F.col("main")).select(
-        "band", "value", F.col("id").alias("o"), F.col("sketch").alias("o_sketch"), F.col("grp").alias("o_grp")
+        "band", "value", *[F.col(c).alias(f"o_{c}") for c in ("id", "sketch", "profile", "grp")]
     )
-    met = outside.join(mixed, ["band", "value"]).where((F.col("o_grp") != F.col("grp")) & _alike("sketch", "o_sketch", percent))
-    rest = met.select(F.least("o", "id").alias("a"), F.greatest("o", "id").alias("b")).distinct()
+    allowed = _alike("sketch", "o_sketch", percent) & _can_share("profile", "o_profile", percent)
+    met = outside.join(mixed, ["band", "value"]).where((F.col("o_grp") != F.col("grp")) & allowed)
+    rest = met.select(F.least("o_id", "id").alias("a"), F.greatest("o_id", "id").alias("b")).distinct()
     more = _confirmed(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent).distinct()
 
     found = connected_components(links.unionByName(more).unionByName(same.select("a", "b").where("a != b")))

@@ -223,6 +223,22 @@ def test_near_duplicates_match_brute_force(spark, odd):
     assert minhash.near_duplicates(odd).count() == 8 and minhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_a_family_of_alike_texts_makes_few_pairs_and_loses_no_link(spark):
+    base, rows = prose(1, 150).split(), []
+    for i in range(60):
+        words, random = list(base), np.random.default_rng(i)
+        for at in random.integers(0, 150, i % 9):
+            words[at] = f"new{i}"
+        rows.append((i, minhash.shingles(" ".join(words)).view(np.int64).tolist()))
+    profiles = minhash._profiles(spark.createDataFrame(rows, "id long, shingles array<long>")).cache()
+    sides = [profiles.select(F.col("id").alias(c), F.col("profile").alias(f"p_{c}")) for c in ("a", "b")]
+    met = sides[0].join(sides[1], F.col("a") < F.col("b")).where(minhash._can_share("p_a", "p_b", 85)).select("a", "b")
+    sets = {i: set(found) for i, found in rows}
+    alike = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    found = {(r.a, r.b) for r in met.collect()}
+    assert alike <= found and len(found) < 1.3 * len(alike) < 1000
+
+
 def test_an_id_with_several_texts_is_linked_by_each_of_them(spark):
     first, second = prose(1), prose(2)
     rows = [(1, first), (1, second), (2, first + " end"), (3, second + " end"), (4, prose(3)), (2, first + " end")]
