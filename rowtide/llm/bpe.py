@@ -256,7 +256,7 @@ def encode_and_decode(
 
     Both happen in one pass, so a task keeps one Python worker with one vocabulary.
     """
-    return _convert(df, rank_file, text, {ids: "encode", decoded: "decode"}, 2 << 20)
+    return _convert(df, rank_file, text, {ids: "encode", decoded: "decode"}, 4 << 20)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, rank_path: str | None = None) -> DataFrame:
