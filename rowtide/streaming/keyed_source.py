@@ -29,7 +29,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
@@ -37,24 +36,26 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.cursor import Cursor
 from rowtide.plans.replication import Replicator
+from rowtide.sources.storage import open_filesystem as _open
 from rowtide.sources.versioned import VersionedTable
 
 _EPOCH = dt.datetime(1970, 1, 1)
 _MICROSECOND = dt.timedelta(microseconds=1)
 
 
-def _open(path: str) -> tuple[FileSystem, str]:
-    if ":/" not in path:
-        return LocalFileSystem(), path
-    scheme, rest = path.split(":", 1)
-    return FileSystem.from_uri(path if rest.startswith("//") else f"{scheme}://{rest}")
-
-
 def _files(path: str) -> ds.Dataset:
     filesystem, inside = _open(path)
     return ds.dataset(inside, filesystem=filesystem, format="parquet")
 
 
+def _complete_versions(location: str) -> pa.Table:
+    """Number and path of every version that holds the whole table; others only add a batch."""
+    filesystem, inside = _open(f"{location}/_versions")
+    columns = pa.schema([("version", pa.int64()), ("path", pa.string()), ("key", pa.string())])
+    log = ds.dataset(inside, columns, filesystem=filesystem, format="parquet")
+    return log.to_table(columns=["version", "path"], filter=ds.field("key").is_null())
+
+
 @dataclass
 class RowGroup(InputPartition):
     """One row group of a file, and the positions between which its rows count."""
@@ -84,7 +85,7 @@ class KeyedTableReader(DataSourceStreamReader):
         return self.first
 
     def latestOffset(self) -> dict:
-        log = _files(f"{self.location}/_versions").to_table(columns=["version", "path"])
+        log = _complete_versions(self.location)
         version = pc.max(log["version"]).as_py()
         path = log.filter(pc.equal(log["version"], version))["path"][0].as_py()
         end = self._end_of_batch(path, self.planned)
@@ -138,7 +139,7 @@ class KeyedTableReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[RowGroup]:
         if start == end:
             return []
-        log = _files(f"{self.location}/_versions").to_table(columns=["version", "path"])
+        log = _complete_versions(self.location)
         path = log.filter(pc.equal(log["version"], end["version"]))["path"][0].as_py()
         # The path keeps its scheme, so that executors open the same file system.
         prefix = path[: len(path) - len(_open(path)[1])] if path.endswith(_open(path)[1]) else ""

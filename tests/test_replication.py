@@ -341,3 +341,46 @@ def test_end_of_batch_is_searched_among_few_rows(spark, tied, monkeypatch):
     expected = rows.orderBy("updated_ts", "event_id").limit(50).collect()[-1]
     assert (upper.watermark, upper.key, size) == (expected.updated_ts, expected.event_id, 50)
     assert seen[0] <= extract.SORTED_BATCHES * 50
+
+
+def test_a_drain_rewrites_the_target_once(spark, seed_events, scratch, monkeypatch):
+    old = [(2, t(1, 0), "old", t(1, 0)), (70, t(1, 0), "kept", t(1, 0))]
+    rep = make(spark, scratch, seed_events, batch_size=1, target_rows=old)
+    written = []
+    write = VersionedTable.write_files
+    monkeypatch.setattr(VersionedTable, "write_files", lambda self, *a, **k: written.append(self.location) or write(self, *a, **k))
+    results = rep.drain()
+    assert [r.row_count for r in results] == [1, 1, 1, 1, 1, 0]
+    assert written.count(rep.target.location) == 1
+    # Every batch has its version and its cursor all the same.
+    assert [rep.target.read(v.version).count() for v in rep.target.versions()] == [2, 3, 3, 4, 5, 6]
+    saved = rep.cursors.rows().orderBy("run_id").collect()
+    assert [(r.run_id, r.last_key) for r in saved] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5)]
+    assert rows(rep.target.read()) == sorted([*SEED_EVENTS, old[1]])
+
+
+def test_a_drain_stops_at_the_first_batch_after_which_the_gate_fails(spark, seed_events, scratch):
+    # The first batch replaces one repeated key; the other one stays.
+    twice = [(k, t(8, 0), p, t(8, 0)) for k in (1, 4) for p in "ab"]
+    rep = make(spark, scratch, seed_events, batch_size=2, target_rows=twice)
+    with pytest.raises(QualityGateError, match="1 repeated event_id"):
+        rep.drain()
+    assert rows(rep.target.read()) == sorted([*SEED_EVENTS[:2], *twice[2:]])
+    assert rep.cursors.load("events_sync") == Cursor()
+
+
+def test_gate_after_merges_equals_the_gate_run_after_each(spark):
+    from rowtide.operators.merge import merge_batch_wins
+    from rowtide.operators.quality import gate_after_merges, gate_report
+
+    stored = [(1, t(1, 0)), (1, t(1, 0)), (2, None), (3, t(1, 0)), (None, t(1, 0)), (4, None), (4, None)]
+    batches = [[(2, t(2, 0)), (9, t(2, 0))], [(1, t(2, 0))], [(4, t(2, 0)), (2, t(3, 0))]]
+    ddl = f"{KEY} bigint, {WM} timestamp_ntz"
+    table = spark.createDataFrame(stored, ddl)
+    numbered = spark.createDataFrame([(*r, n) for n, batch in enumerate(batches) for r in batch], f"{ddl}, n bigint")
+    found = {r.n: (r.dup_groups, r.null_rows) for r in gate_after_merges(table, numbered, "n", KEY, WM).collect()}
+    for n in range(-1, len(batches)):
+        if n >= 0:
+            table = merge_batch_wins(table, spark.createDataFrame(batches[n], ddl), KEY)
+        report = gate_report(table, KEY, WM).first()
+        assert found[n] == (report.dup_groups, report.null_rows)
