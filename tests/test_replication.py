@@ -384,3 +384,18 @@ def test_gate_after_merges_equals_the_gate_run_after_each(spark):
             table = merge_batch_wins(table, spark.createDataFrame(batches[n], ddl), KEY)
         report = gate_report(table, KEY, WM).first()
         assert found[n] == (report.dup_groups, report.null_rows)
+
+
+def test_a_drain_adds_staged_batches_to_an_appended_table(spark, seed_events, scratch, monkeypatch):
+    old = [(2, t(1, 0), "old", t(1, 0)), (70, t(1, 0), "kept", t(1, 0))]
+    store = AppendedTable(spark, f"{scratch}/added", struct_type(EVENT_SCHEMA), KEY, spark.createDataFrame(old, EVENT_DDL))
+    upsert(store, spark.createDataFrame([(1, t(1, 0), "outdone", t(1, 0)), (71, t(1, 0), "kept", t(1, 0))], EVENT_DDL), KEY)
+    copied = []
+    add = AppendedTable.upsert
+    monkeypatch.setattr(AppendedTable, "upsert", lambda self, *a: copied.append(a[-1]) or add(self, *a))
+    spec = ReplicationSpec(batch_size=1)
+    cursors = CursorStore(spark, f"{scratch}/cursors")
+    rep = Replicator(spark, seed_events, store, open_target(spark, f"{scratch}/staging", spec), cursors, spec)
+    assert len(rep.drain(max_runs=2)) == 2 and len(rep.drain()) == 4
+    assert copied == [1, 1]
+    assert rows(store.read()) == sorted([*SEED_EVENTS, old[1], (71, t(1, 0), "kept", t(1, 0))])
