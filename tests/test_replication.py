@@ -399,3 +399,12 @@ def test_a_drain_adds_staged_batches_to_an_appended_table(spark, seed_events, sc
     assert len(rep.drain(max_runs=2)) == 2 and len(rep.drain()) == 4
     assert copied == [1, 1]
     assert rows(store.read()) == sorted([*SEED_EVENTS, old[1], (71, t(1, 0), "kept", t(1, 0))])
+
+
+def test_a_first_load_writes_its_new_target_once(spark, seed_events, scratch):
+    rep = make(spark, scratch, seed_events, batch_size=2, name="first_load")
+    rep.drain()
+    # The empty table and the last batch are complete versions; the others name staged files.
+    assert [v.key for v in rep.target.versions()] == [None, KEY, KEY, None]
+    assert rows(rep.target.read()) == sorted(SEED_EVENTS)
+    assert [r.last_key for r in rep.cursors.rows().orderBy("run_id").collect()] == [2, 4, 5, 5]
