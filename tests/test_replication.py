@@ -408,3 +408,19 @@ def test_a_first_load_writes_its_new_target_once(spark, seed_events, scratch):
     assert [v.key for v in rep.target.versions()] == [None, KEY, KEY, None]
     assert rows(rep.target.read()) == sorted(SEED_EVENTS)
     assert [r.last_key for r in rep.cursors.rows().orderBy("run_id").collect()] == [2, 4, 5, 5]
+
+
+def test_saving_a_cursor_again_runs_no_job(spark, scratch):
+    from rowtide.functions.cursor import Cursor
+    from rowtide.sources.cursor_store import CursorStore
+
+    store = CursorStore(spark, f"{scratch}/cursors")
+    assert [store.append("sync", Cursor(t(9, n), n), 1) for n in (0, 1)] == [1, 2]
+    spark.sparkContext.setJobGroup("save", "the third save")
+    try:
+        assert store.append("sync", Cursor(t(9, 2), 2), 1) == 3
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("save")
+    finally:
+        for name in ("spark.jobGroup.id", "spark.job.description"):
+            spark.sparkContext.setLocalProperty(name, None)
+    assert store.load("sync") == Cursor(t(9, 2), 2)
