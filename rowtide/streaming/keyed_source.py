@@ -6,13 +6,14 @@ table that was newest when the position was planned. Each micro-batch holds the
 position and up to the new one, read from that one version, so reading it again gives the same rows while
 the table moves on. A row that changes gets a later watermark and comes up again behind the position.
 
-The table is a ``VersionedTable``. Planning reads only the two cursor columns, and only of row groups whose
-statistics overlap the next batch; a table sorted by its watermark is planned from a few of them. Tasks read
-one row group each.
-
-``SourceFollower`` loads every micro-batch as a gated run: it is staged, checked and merged, the whole target
-passes the gate, and only then is the position saved in the cursor table. The saved position is the only
-one that counts. Every start therefore takes a new checkpoint folder and begins at the saved position,
+A micro-batch takes every row that waits, unless ``batch_rows`` bounds it. The table is a ``VersionedTable``.
+Planning reads only the two cursor columns, and only of row groups whose statistics leave room for the end of
+the batch. Tasks read one row group each.
+
+``SourceFollower`` loads every micro-batch as a drain loads a backlog: in batches of the replicator's size. Each
+is checked and merged, the whole target passes the gate, and only then is the position saved in the cursor
+table. So the target is read once for all rows that wait, however many batches they make. The saved position
+is the only one that counts. Every start therefore takes a new checkpoint folder and begins at the saved position,
 also when the last run stopped between rows of equal watermarks or between a merge and its save.
 """
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import heapq
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -71,7 +73,8 @@ class KeyedTableReader(DataSourceStreamReader):
         self.columns = schema.names
         self.location = options["path"].rstrip("/")
         self.key, self.watermark = options["key"], options["watermark"]
-        self.batch_rows = int(options["batch_rows"])
+        self.batch_rows = int(options["batch_rows"]) if "batch_rows" in options else None
+        self.until = json.loads(options["until"]) if "until" in options else None
         after = options.get("after_watermark")
         # Without a watermark the stream starts before every row; without a key, after the whole tie.
         self.first = {"version": -1, "watermark": None, "key": None}
@@ -88,11 +91,16 @@ class KeyedTableReader(DataSourceStreamReader):
         log = _complete_versions(self.location)
         version = pc.max(log["version"]).as_py()
         path = log.filter(pc.equal(log["version"], version))["path"][0].as_py()
-        end = self._end_of_batch(path, self.planned)
+        find = self._last_position if self.batch_rows is None else self._end_of_batch
+        end = find(path, self.planned)
         if end is not None:
             self.planned = {"version": version, "watermark": end[0], "key": end[1]}
         return self.planned
 
+    def _wanted(self, start: dict) -> ds.Expression:
+        after = self._after(start)
+        return after if self.until is None else after & self._up_to(self.until)
+
     def _after(self, start: dict) -> ds.Expression:
         if start["watermark"] is None:
             return ds.field(self.watermark).is_valid()
@@ -111,9 +119,28 @@ class KeyedTableReader(DataSourceStreamReader):
         for file in _files(path).get_fragments():
             yield from file.split_by_row_group(wanted)
 
+    def _positions(self, group: ds.ParquetFileFragment, wanted: ds.Expression) -> tuple[np.ndarray, np.ndarray]:
+        rows = group.to_table(columns=[self.watermark, self.key], filter=wanted)
+        if rows[self.key].null_count:
+            raise ValueError(f"the source holds rows without a {self.key}")
+        return rows[self.watermark].cast(pa.timestamp("us")).cast(pa.int64()).to_numpy(), rows[self.key].to_numpy()
+
+    def _last_position(self, path: str, start: dict) -> tuple[int, int] | None:
+        """The greatest position after ``start``; None if nothing follows. Holds one row group at a time."""
+        wanted, last = self._wanted(start), None
+        for group in self._row_groups(path, wanted):
+            greatest = (group.row_groups[0].statistics or {}).get(self.watermark, {}).get("max")
+            if last and greatest is not None and (greatest - _EPOCH) // _MICROSECOND < last[0]:
+                continue
+            moments, keys = self._positions(group, wanted)
+            if len(moments):
+                found = int(moments.max()), int(keys[moments == moments.max()].max())
+                last = found if last is None else max(last, found)
+        return last
+
     def _end_of_batch(self, path: str, start: dict) -> tuple[int, int] | None:
         """The last of the next ``batch_rows`` positions after ``start``; None if nothing follows."""
-        wanted = self._after(start)
+        wanted = self._wanted(start)
 
         def earliest(group: ds.ParquetFileFragment) -> int:
             found = group.row_groups[0].statistics or {}
@@ -127,11 +154,8 @@ class KeyedTableReader(DataSourceStreamReader):
             least, _, group = heapq.heappop(groups)
             if len(moments) == self.batch_rows and least > moments[-1]:
                 break  # every row that is left comes after the batch
-            rows = group.to_table(columns=[self.watermark, self.key], filter=wanted)
-            if rows[self.key].null_count:
-                raise ValueError(f"the source holds rows without a {self.key}")
-            moments = np.concatenate([moments, rows[self.watermark].cast(pa.timestamp("us")).cast(pa.int64()).to_numpy()])
-            keys = np.concatenate([keys, rows[self.key].to_numpy()])
+            found = self._positions(group, wanted)
+            moments, keys = np.concatenate([moments, found[0]]), np.concatenate([keys, found[1]])
             first = np.lexsort((keys, moments))[: self.batch_rows]
             moments, keys = moments[first], keys[first]
         return (int(moments[-1]), int(keys[-1])) if len(moments) else None
@@ -171,10 +195,14 @@ class SourceFollower:
         self.replicator = replicator
         self.source = source
 
-    def _read(self, cursor: Cursor, batch_rows: int) -> DataFrame:
+    def _read(self, cursor: Cursor, batch_rows: int | None, until: Cursor | None) -> DataFrame:
         spec, spark = self.replicator.spec, self.replicator.spark
         spark.dataSource.register(KeyedTableSource)
-        options: dict[str, Any] = {"key": spec.key, "watermark": spec.watermark, "batch_rows": batch_rows}
+        options: dict[str, Any] = {"key": spec.key, "watermark": spec.watermark}
+        if batch_rows is not None:
+            options["batch_rows"] = batch_rows
+        if until is not None:
+            options["until"] = json.dumps({"watermark": (until.watermark - _EPOCH) // _MICROSECOND, "key": until.key})
         if cursor.watermark is not None:
             options["after_watermark"] = cursor.watermark.isoformat()
             if cursor.key is not None:
@@ -183,16 +211,14 @@ class SourceFollower:
         return reader.schema(self.source.schema).load(self.source.location)
 
     def _load(self, batch: DataFrame, _: int) -> None:
-        result = self.replicator.merge_staged(self.replicator.stage(batch, publish=False))
-        if result.row_count:
-            self.replicator.settle(result)
+        self.replicator.load(batch)
 
-    def start(self, checkpoint: str, batch_rows: int | None = None) -> StreamingQuery:
+    def start(self, checkpoint: str, batch_rows: int | None = None, until: Cursor | None = None) -> StreamingQuery:
         """Follow the source from the saved position until the query is stopped.
 
-        ``checkpoint`` must be a new folder. ``batch_rows`` bounds each micro-batch (default: the
-        replicator's batch size).
+        ``checkpoint`` must be a new folder. ``batch_rows`` bounds each micro-batch (default: every row that
+        waits). Rows after the position ``until`` are left for a later start.
         """
         spec = self.replicator.spec
-        stream = self._read(self.replicator.cursors.load(spec.cursor_name), batch_rows or spec.batch_size)
+        stream = self._read(self.replicator.cursors.load(spec.cursor_name), batch_rows, until)
         return stream.writeStream.foreachBatch(self._load).option("checkpointLocation", checkpoint).start()

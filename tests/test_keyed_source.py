@@ -72,3 +72,20 @@ def test_a_failed_check_saves_no_position(spark, scratch, follower):
     query.processAllAvailable()
     query.stop()
     assert loaded(follower) == {1: "a", 2: "mended"}
+
+
+def test_all_waiting_rows_are_loaded_in_checked_batches_of_one_micro_batch(spark, scratch, follower):
+    commit(spark, follower, {k: (f"a{k}", k // 3) for k in range(250)})
+    query = follower.start(f"{scratch}/first", until=Cursor(at(80), 241))
+    query.processAllAvailable()
+    assert len(query.recentProgress) and sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+    query.stop()
+    # The stop lies between rows of equal watermarks: 240 and 241 are loaded, 242 is not.
+    assert follower.replicator.cursors.load("live") == Cursor(at(80), 241) and sorted(loaded(follower)) == list(range(242))
+    # Only the last batch writes the target anew.
+    assert [v.key is None for v in follower.replicator.target.versions()] == [True, False, False, True]
+    query = follower.start(f"{scratch}/second")
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(loaded(follower)) == list(range(250))
+    assert [r.row_count for r in follower.replicator.cursors.rows().orderBy("run_id").collect()] == [100, 100, 42, 8]
