@@ -1,6 +1,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
 from conftest import EVENT_DDL, t
 from rowtide.operators.merge import latest_per_key, merge_batch_wins, merge_newer_wins, merge_preview, merge_summary
 
@@ -124,3 +125,15 @@ def test_newer_wins_has_one_rule_for_any_batch_size_and_null_watermarks(spark):
         assert sorted((r.event_id, r.payload) for r in merged) == [
             (1, "b"), (2, "t"), (3, "b"), (4, "t"), (5, "b"), (6, "t"), (7, "b"),
         ]
+
+
+def test_a_batch_of_a_million_rows_does_not_pass_through_the_driver(spark):
+    rows = spark.range(10).select(F.col("id").alias("k"), F.col("id").alias("w"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for size, broadcast in ((10, True), (1_000_000, False)):
+            for merged in (merge_newer_wins(rows, rows, "k", "w", size), merge_batch_wins(rows, rows, "k", size)):
+                assert ("BroadcastExchange" in merged._jdf.queryExecution().toString()) is broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
