@@ -18,15 +18,19 @@ rows are packed once each; other columns of the documents are dropped.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rowtide.llm.common import text_slices
 from rowtide.sources.storage import materialize
@@ -37,27 +41,77 @@ END_TOKEN = 1
 # The knapsack counts lengths in units of this many tokens, rounded up.
 UNIT = 8
 LEARNING_RATE = 1.0
-REMEMBERED_WORDS = 500_000
+REMEMBERED_PARTS = 500_000
+# How the vocabulary splits lower-case words into parts that it tokenises on their own.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Characters whose class, case and normal form are the same in every version of Unicode.
+MARKS = r"!-/:-@\[-`{-~¡-©«¬®-±´¶-¸»¿×÷‐-‧"
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+PLAIN_WORD = re.compile(f"[0-9{MARKS}{LETTERS}]+")
+# The parts between runs of letters, in words of these characters.
+BETWEEN_LETTERS = re.compile(f"[0-9{MARKS}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<=[0-9])|[{MARKS}]*)")
+
+
+def _joined(items: pa.Array, edges: np.ndarray) -> pa.Array:
+    """Binary ``items`` joined from each edge to the next."""
+    ends = np.frombuffer(items.buffers()[1], dtype=np.int64)[edges]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), items.buffers()[2]])
 
 
 class WordTokenizer:
-    """Tokenises words that recur once. Tokens of this vocabulary never cross white space."""
+    """Tokenises words that recur once. Tokens of this vocabulary never cross white space.
+
+    Different words share many parts (``Word,`` and ``word!``), so words of plain characters are split first
+    and each part is tokenised once. All others are given to the tokenizer as they are.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        self.model = self.tokenizer.model
+        self.known = {"": b"", "\n": b""}
+        self.id_bytes = [number.to_bytes(4, "little") for number in range(self.tokenizer.get_vocab_size())]
+        parsed = json.loads(definition)
+        self.added = [token["content"] for token in parsed["added_tokens"]]
+        steps = [step["type"] for step in (parsed["normalizer"] or {}).get("normalizers", [])]
+        self.splits = steps == ["NFC", "Replace", "Lowercase"] and json.dumps(SPLIT_PATTERN) in json.dumps(parsed["pre_tokenizer"])
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        plain = filter(PLAIN_WORD.fullmatch, map(chr, range(128, 0x2028)))
+        self.symbols = {ord(c): to_bytes(c)[0][0] for c in set("".join(plain).lower())}
+
+    def _by_parts(self, words: pa.Array) -> pa.Array:
+        text = " \n ".join(words.to_numpy(zero_copy_only=False)).lower()
+        parts = BETWEEN_LETTERS.sub(r" \g<0> ", text).split(" ")
+        if len(self.known) > REMEMBERED_PARTS:
+            self.known = {"": b"", "\n": b""}
+        new = list(set(parts).difference(self.known))
+        for part in new:
+            symbols = part if part.isascii() else part.translate(self.symbols)
+            self.known[part] = b"".join([self.id_bytes[token.id] for token in self.model.tokenize(symbols)])
+        ends = np.flatnonzero(pc.equal(pa.array(parts, pa.string()), "\n"))
+        ids = pa.array(list(map(self.known.__getitem__, parts)), pa.large_binary())
+        return _joined(ids, np.array([0, *ends, len(parts)]))
+
+    def _whole(self, words: pa.Array) -> pa.Array:
+        found = self.tokenizer.encode_batch_fast(words.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
+        return pa.array([np.array(word.ids, dtype="<u4").tobytes() for word in found], pa.large_binary())
+
+    def _ids(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, f"^{PLAIN_WORD.pattern}$")
+        for token in self.added:
+            plain = pc.and_not(plain, pc.match_substring(words, token))
+        if not self.splits or not pc.any(plain).as_py():
+            return self._whole(words)
+        ids = pa.concat_arrays([self._by_parts(words.filter(plain)), self._whole(words.filter(pc.invert(plain)))])
+        place = np.empty(len(words), dtype=np.int64)
+        place[np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(words))
+        return ids.take(pa.array(place))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        return _joined(self._ids(words.dictionary).take(words.indices), split.offsets.to_numpy()).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -73,7 +127,7 @@ def token_pieces(docs: DataFrame, definition: str, key: str = "doc_id", text: st
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text, 4 << 20):
             rows, pieces, parts = [], [], []
-            for row, ids in enumerate(word_tokenizer(definition).encode(batch.column(text).to_pylist())):
+            for row, ids in enumerate(word_tokenizer(definition).encode(batch.column(text))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     rows.append(row)

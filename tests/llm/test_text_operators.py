@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -271,6 +272,16 @@ def test_packing_places_every_token_once(spark, odd):
     assert packing.pack_documents(odd.limit(0)).count() == 0
 
 
+def test_parts_shared_by_words_are_tokenised_once():
+    words = packing.WordTokenizer(packing.read_definition(None))
+    # Made-up words: contractions, digits, accents, a special token and characters outside the plain ones.
+    texts = ["Word, word! WORD", None, "", "it's ''s '5t I'LL", "l'été 12½ İx ñ\u0303", "a<|endoftext|>b word\u00a0word", "字 Σας …word…"]
+    expected = [words.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    found = words.encode(pa.array(texts[:1]))
+    assert set(words.known) - {"", "\n"} == {"word", ",", "!"}
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found + words.encode(pa.array(texts[1:]))] == expected
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.integers(1, 4096), min_size=1, max_size=80))
 def test_patterns_cover_the_histogram(lengths):
