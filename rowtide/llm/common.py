@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,27 @@ from pyspark.sql import functions as F
 
 # Words of the corpus statistics: runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+REMEMBERED_WORDS = 200_000
+
+
+class WordNumbers(dict):
+    """The number that ``make`` gives a word, worked out once for words that recur.
+
+    Python workers outlive their tasks and go on to serve other steps, so each task makes its own and
+    leaves no words behind in the worker.
+    """
+
+    def __init__(self, make: Callable[[str], int]):
+        self.make = make
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = self.make(word)
+        return number
+
+    def of(self, words: list[str]) -> np.ndarray:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
 def without(df: DataFrame, *names: str) -> DataFrame:

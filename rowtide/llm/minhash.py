@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from rowtide.llm.common import WORD, replace_columns, text_slices, without
+from rowtide.llm.common import WORD, WordNumbers, replace_columns, text_slices, without
 from rowtide.llm.components import connected_components
 from rowtide.sources.storage import materialize
 from rowtide.sources.tables import read_table
@@ -46,22 +46,21 @@ LINK_PERCENT = 85
 LEVELS = 2
 _WORDS = re.compile(WORD).findall
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-_REMEMBERED: dict[str, int] = {}
 _SEEDS = np.random.default_rng(20).integers(0, 2**63, size=(2, PERMUTATIONS), dtype=np.uint64)
 _FACTORS, _OFFSETS = _SEEDS[0] * np.uint64(2) + np.uint64(1), _SEEDS[1]
 _BAND_FACTORS = np.random.default_rng(21).integers(0, 2**63, size=PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the text's set of shingles."""
+def word_hashes() -> WordNumbers:
+    return WordNumbers(xxhash.xxh3_64_intdigest)
+
+
+def shingles(text: str | None, known: WordNumbers | None = None) -> np.ndarray:
+    """Sorted 64-bit hashes of the text's set of shingles; ``known`` (``word_hashes``) serves many texts."""
     words = _WORDS((text or "").translate(_LOWER))
     if not words:
         return np.empty(0, dtype=np.uint64)
-    if len(_REMEMBERED) > 500_000:
-        _REMEMBERED.clear()
-    for word in set(words).difference(_REMEMBERED):
-        _REMEMBERED[word] = xxhash.xxh3_64_intdigest(word)
-    hashes = np.fromiter(map(_REMEMBERED.__getitem__, words), dtype=np.uint64, count=len(words))
+    hashes = (word_hashes() if known is None else known).of(words)
     size = min(SHINGLE, len(words))
     mixed = np.full(len(words) - size + 1, size, dtype=np.uint64)
     for k in range(size):
@@ -103,8 +102,9 @@ def _signatures(docs: DataFrame, text: str, rows: int) -> DataFrame:
         return pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64).ravel()))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = word_hashes()
         for batch in text_slices(batches, text):
-            sets = [shingles(t) for t in batch.column(text).to_pylist()]
+            sets = [shingles(t, known) for t in batch.column(text).to_pylist()]
             least = np.array([minima(s) for s in sets])
             low = np.zeros((len(sets), 256), dtype=np.uint8)
             low[:, :PERMUTATIONS] = least & np.uint64(1)
@@ -147,8 +147,9 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
     """``id`` and its set; an id with several texts has a row for each."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = word_hashes()
         for batch in text_slices(batches, "text"):
-            sets = [shingles(t).view(np.int64) for t in batch.column("text").to_pylist()]
+            sets = [shingles(t, known).view(np.int64) for t in batch.column("text").to_pylist()]
             yield replace_columns(batch, {"text"}, {"shingles": pa.array(sets, pa.list_(pa.int64()))})
 
     return texts.mapInArrow(measure, StructType([texts.schema["id"], StructField("shingles", ArrayType(LongType()))]))

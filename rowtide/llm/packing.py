@@ -69,7 +69,7 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.known = {"": b"", "\n": b""}
+        self.forget()
         self.id_bytes = [number.to_bytes(4, "little") for number in range(self.tokenizer.get_vocab_size())]
         parsed = json.loads(definition)
         self.added = [token["content"] for token in parsed["added_tokens"]]
@@ -79,11 +79,15 @@ class WordTokenizer:
         plain = filter(PLAIN_WORD.fullmatch, map(chr, range(128, 0x2028)))
         self.symbols = {ord(c): to_bytes(c)[0][0] for c in set("".join(plain).lower())}
 
+    def forget(self) -> None:
+        """Drops the parts seen so far. Python workers keep the tokenizer for later tasks, also of other steps."""
+        self.known = {"": b"", "\n": b""}
+
     def _by_parts(self, words: pa.Array) -> pa.Array:
         text = " \n ".join(words.to_numpy(zero_copy_only=False)).lower()
         parts = BETWEEN_LETTERS.sub(r" \g<0> ", text).split(" ")
         if len(self.known) > REMEMBERED_PARTS:
-            self.known = {"": b"", "\n": b""}
+            self.forget()
         new = list(set(parts).difference(self.known))
         for part in new:
             symbols = part if part.isascii() else part.translate(self.symbols)
@@ -125,9 +129,10 @@ def token_pieces(docs: DataFrame, definition: str, key: str = "doc_id", text: st
     end = END_TOKEN.to_bytes(4, "little")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text, 4 << 20):
+        tokenizer = word_tokenizer(definition)
+        for batch in text_slices(batches, text, 2 << 20):
             rows, pieces, parts = [], [], []
-            for row, ids in enumerate(word_tokenizer(definition).encode(batch.column(text))):
+            for row, ids in enumerate(tokenizer.encode(batch.column(text))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     rows.append(row)
@@ -144,6 +149,7 @@ def token_pieces(docs: DataFrame, definition: str, key: str = "doc_id", text: st
                 ],
                 names=[key, "piece", "start", "length", "ids"],
             )
+        tokenizer.forget()
 
     return docs.select(key, text).mapInArrow(cut, f"`{key}` {kind}, piece int, start long, length long, ids binary")
 

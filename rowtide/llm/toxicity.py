@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from rowtide.llm.common import replace_columns, text_slices, without
+from rowtide.llm.common import WordNumbers, replace_columns, text_slices, without
 from rowtide.sources.tables import read_table
 
 BITS = 20
@@ -36,7 +36,6 @@ MAX_ROWS = 10_000
 EPOCHS = 3
 STEMS = (4, 5)
 PUNCTUATION = ".,;:!?\"'()[]{}<>*-_"
-_REMEMBERED: dict[str, int] = {}
 
 
 def _word_numbers(word: str) -> int:
@@ -47,14 +46,10 @@ def _word_numbers(word: str) -> int:
     return packed
 
 
-def hashed_features(text: str | None) -> np.ndarray:
-    """Sorted numbers of the features that the text has; 0 is the constant."""
+def hashed_features(text: str | None, known: WordNumbers) -> np.ndarray:
+    """Sorted numbers of the features that the text has; 0 is the constant. ``known`` holds ``_word_numbers``."""
     split = (text or "").lower().split()
-    if len(_REMEMBERED) > 500_000:
-        _REMEMBERED.clear()
-    for word in set(split).difference(_REMEMBERED):
-        _REMEMBERED[word] = _word_numbers(word)
-    words = np.fromiter(map(_REMEMBERED.__getitem__, split), dtype=np.uint64, count=len(split))
+    words = known.of(split)
     parts = [words >> np.uint64(BITS * k) & np.uint64((1 << BITS) - 1) for k in range(len(STEMS) + 1)]
     for gap, salt in ((1, 0xC2B2AE3D27D4EB4F), (2, 0x165667B19E3779F9)):
         if len(words) > gap:
@@ -108,8 +103,9 @@ def fit_toxicity_model(
     schema = StructType([f for f in rows.schema.fields if f.name != text] + [StructField("features", BinaryType())])
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordNumbers(_word_numbers)
         for batch in text_slices(batches, text):
-            found = [hashed_features(t).tobytes() for t in batch.column(text).to_pylist()]
+            found = [hashed_features(t, known).tobytes() for t in batch.column(text).to_pylist()]
             yield replace_columns(batch, {text}, {"features": pa.array(found, pa.binary())})
 
     passes = F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch")
@@ -129,8 +125,9 @@ def score_toxicity(
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(1 << BITS)
         weights[model[0]] = model[1]
+        known = WordNumbers(_word_numbers)
         for batch in text_slices(batches, text):
-            sums = np.array([weights[hashed_features(t)].sum() for t in batch.column(text).to_pylist()])
+            sums = np.array([weights[hashed_features(t, known)].sum() for t in batch.column(text).to_pylist()])
             scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30))) if len(model[0]) else np.zeros(len(sums))
             yield replace_columns(batch, set(), {score: pa.array(scores)})
 

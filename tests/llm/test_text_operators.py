@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import sys
 import time
 import zlib
 from collections import Counter
@@ -282,6 +283,23 @@ def test_parts_shared_by_words_are_tokenised_once():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found + words.encode(pa.array(texts[1:]))] == expected
 
 
+def test_steps_leave_no_words_in_python_workers(spark):
+    # "quorvex" is made up, so that no other text holds it.
+    docs = spark.createDataFrame([(i, "quorvex " + prose(i)) for i in range(20)], "doc_id long, text string")
+    definition = packing.read_definition(None)
+    toxicity.score_toxicity(docs, (np.array([1]), np.array([1.0]))).collect()
+    minhash.near_duplicates(docs).collect()
+    packing.token_pieces(docs, definition).collect()
+
+    def look(batches):
+        modules = [vars(m) for name, m in list(sys.modules.items()) if name.startswith("rowtide.")]
+        stores = [packing.word_tokenizer(definition).known, *(v for m in modules for v in m.values() if isinstance(v, dict))]
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([sum("quorvex" in store for store in stores)])], ["held"])
+
+    assert {r.held for r in spark.range(0, 64, 1, 64).mapInArrow(look, "held long").collect()} == {0}
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.integers(1, 4096), min_size=1, max_size=80))
 def test_patterns_cover_the_histogram(lengths):
